@@ -7,6 +7,8 @@ business rules.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import costs as cost_ops
@@ -14,9 +16,11 @@ from ledgerlens.operators import orders as order_ops
 from ledgerlens.operators import products as product_ops
 from ledgerlens.operators import tax as tax_ops
 from ledgerlens.operators import users as user_ops
-from ledgerlens.plans import reports
+from ledgerlens.plans import checks, publish, reports
 from ledgerlens.rules import DEFAULT_RULES as R
-from ledgerlens.sources.tables import ShopTables, read_shop_tables, read_table
+from ledgerlens.session import work_root
+from ledgerlens.sources import loaders
+from ledgerlens.sources.tables import ShopTables, read_shop_tables, read_table, table_path
 
 
 def tables(spark: SparkSession, folder: str) -> ShopTables:
@@ -312,3 +316,41 @@ def courier_daily_load(spark: SparkSession, folder: str) -> DataFrame:
 def courier_bonus_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return cost_ops.courier_bonus_totals(t.courier_actions, t.tariffs, R.min_deliveries)
+
+
+# Checks, publishing and loading
+
+def _state_folder(spark: SparkSession, purpose: str, folder: str) -> str:
+    """Per-input folder for job output under the session's shared work folder."""
+    digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_root(spark)}/{purpose}/{digest}"
+
+
+def reports_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.run_consistency_checks(spark, tables(spark, folder), R)
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.publish_reports(spark, tables(spark, folder), _state_folder(spark, "published", folder), R)
+
+
+def load_user_actions(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.load_user_actions(
+        spark, table_path(folder, "user_actions"), _state_folder(spark, "loaded", folder)
+    ).clean
+
+
+def load_shop_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.load_shop_orders(
+        spark, table_path(folder, "shop_orders"), _state_folder(spark, "loaded", folder)
+    ).clean
+
+
+def load_products(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.load_products(spark, table_path(folder, "products"), _state_folder(spark, "loaded", folder)).clean
+
+
+def load_courier_actions(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.load_courier_actions(
+        spark, table_path(folder, "courier_actions"), _state_folder(spark, "loaded", folder)
+    ).clean
