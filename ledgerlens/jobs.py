@@ -21,6 +21,7 @@ from ledgerlens.rules import DEFAULT_RULES as R
 from ledgerlens.session import work_root
 from ledgerlens.sources import loaders
 from ledgerlens.sources.tables import ShopTables, read_shop_tables, read_table, table_path
+from ledgerlens.streaming import streams
 
 
 def tables(spark: SparkSession, folder: str) -> ShopTables:
@@ -354,3 +355,53 @@ def load_courier_actions(spark: SparkSession, folder: str) -> DataFrame:
     return loaders.load_courier_actions(
         spark, table_path(folder, "courier_actions"), _state_folder(spark, "loaded", folder)
     ).clean
+
+
+# Streams: each keeps its state (checkpoint and snapshot) under the shared work folder,
+# so running the job again continues from where the previous run stopped.
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_daily_revenue(
+        spark,
+        table_path(folder, "shop_orders"),
+        table_path(folder, "user_actions"),
+        read_table(spark, folder, "products"),
+        _state_folder(spark, "streams/daily_revenue", folder),
+    )
+
+
+def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_daily_active_users(
+        spark, table_path(folder, "user_actions"), _state_folder(spark, "streams/daily_active_users", folder)
+    )
+
+
+def stream_new_users(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_new_users(
+        spark, table_path(folder, "user_actions"), _state_folder(spark, "streams/new_users", folder)
+    )
+
+
+def stream_courier_daily_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_courier_daily_costs(
+        spark,
+        table_path(folder, "courier_actions"),
+        read_table(spark, folder, "tariffs"),
+        _state_folder(spark, "streams/courier_daily_costs", folder),
+        R,
+    )
+
+
+def stream_daily_gross_profit(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return streams.stream_daily_gross_profit(
+        spark,
+        table_path(folder, "shop_orders"),
+        table_path(folder, "user_actions"),
+        table_path(folder, "courier_actions"),
+        t.products,
+        t.vat_rates,
+        t.tariffs,
+        _state_folder(spark, "streams/daily_gross_profit", folder),
+        R,
+    )
