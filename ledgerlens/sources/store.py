@@ -47,8 +47,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
     if fs.exists(jpath):
         # Hadoop's rename never overwrites; FileContext-style rename with OVERWRITE does.
-        opts = jvm.org.apache.hadoop.fs.Options.Rename.values()
-        overwrite = [o for o in opts if o.toString() == "OVERWRITE"]
+        rename_opt = jvm.org.apache.hadoop.fs.Options.Rename
+        overwrite = spark.sparkContext._gateway.new_array(rename_opt, 1)
+        overwrite[0] = rename_opt.OVERWRITE
         fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
             jpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
         )
