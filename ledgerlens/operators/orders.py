@@ -48,8 +48,15 @@ def cancelled_orders(user_actions: DataFrame) -> DataFrame:
 
 
 def distinct_orders(shop_orders: DataFrame) -> DataFrame:
-    """One row per order_id; re-sent copies are identical, so any copy is the order."""
-    return shop_orders.where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"])
+    """One row per order_id; re-sent copies are identical, so any copy is the order.
+
+    Copies are equal in every column, so a hash ``distinct`` on the whole row
+    collapses them.  Partitioning by ``order_id`` first satisfies that
+    aggregate's distribution and the later anti join on ``order_id`` with one
+    shuffle, and keeps a hash aggregate (taking the first basket per key would
+    need a sort aggregate, as arrays are not hash-aggregation buffers).
+    """
+    return shop_orders.where(F.col("order_id").isNotNull()).repartition("order_id").distinct()
 
 
 def exclude_cancelled(df: DataFrame, user_actions: DataFrame) -> DataFrame:
