@@ -405,3 +405,8 @@ def stream_daily_gross_profit(spark: SparkSession, folder: str) -> DataFrame:
         _state_folder(spark, "streams/daily_gross_profit", folder),
         R,
     )
+
+
+def courier_daily_pay(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return cost_ops.courier_daily_pay(t.courier_actions, t.tariffs, R.delivery_fee, R.min_deliveries)

@@ -185,3 +185,31 @@ def daily_costs(
     return daily_cost_breakdown(courier_actions, user_actions, tariffs, delivery_fee, min_deliveries).select(
         "date", "costs"
     )
+
+
+def courier_daily_pay(
+    courier_actions: DataFrame, tariffs: DataFrame, delivery_fee: Decimal, min_deliveries: int
+) -> DataFrame:
+    """date, courier_id, deliveries, delivery_pay, bonus, total_pay per courier-day with a delivery.
+
+    Summed over couriers, delivery_pay equals the day's delivery costs and bonus
+    its bonus costs, so payroll and the cost reports reconcile.
+    """
+    days = (
+        courier_actions.where(F.col("action") == DELIVER)
+        .groupBy(day("time").alias("date"), "courier_id")
+        .agg(F.count(F.lit(1)).alias("deliveries"))
+    )
+    pay = with_tariffs(days, tariffs).select(
+        "date",
+        "courier_id",
+        "deliveries",
+        (F.col("deliveries") * F.lit(delivery_fee)).cast(MONEY).alias("delivery_pay"),
+        F.when(
+            F.col("deliveries") >= F.lit(min_deliveries),
+            F.coalesce(F.col("bonus_per_courier").cast(MONEY), zero_money()),
+        )
+        .otherwise(zero_money())
+        .alias("bonus"),
+    )
+    return pay.withColumn("total_pay", (F.col("delivery_pay") + F.col("bonus")).cast(MONEY))

@@ -99,3 +99,18 @@ def test_empty_input_keeps_schemas(spark):
         assert df.collect() == []
     gp = reports.daily_gross_profit(t, R)
     assert gp.collect() == [] and len(gp.columns) == 11
+
+
+def test_courier_pay_reconciles_with_daily_costs(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators import costs as cost_ops
+
+    t = shop_tables(spark)
+    pay = cost_ops.courier_daily_pay(t.courier_actions, t.tariffs, R.delivery_fee, R.min_deliveries)
+    per_day = {r["date"]: (r["d"], r["b"]) for r in
+               pay.groupBy("date").agg(F.sum("delivery_pay").alias("d"), F.sum("bonus").alias("b")).collect()}
+    costs = cost_ops.daily_cost_breakdown(t.courier_actions, t.user_actions, t.tariffs, R.delivery_fee,
+                                          R.min_deliveries).where("deliveries > 0")
+    assert per_day == {r["date"]: (r["delivery_costs"], r["bonus_costs"]) for r in costs.collect()}
+    assert per_day[day("2022-09-02")] == (dec("750.00"), dec("500.00"))
