@@ -358,7 +358,9 @@ def load_courier_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Streams: each keeps its state (checkpoint and snapshot) under the shared work folder,
-# so running the job again continues from where the previous run stopped.
+# so running the job again continues from where the previous run stopped.  The layout
+# tag changes whenever the streaming plans change shape, as old checkpoints cannot resume them.
+STREAM_LAYOUT = "streams-v2"
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_daily_revenue(
@@ -366,19 +368,19 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
         table_path(folder, "shop_orders"),
         table_path(folder, "user_actions"),
         read_table(spark, folder, "products"),
-        _state_folder(spark, "streams/daily_revenue", folder),
+        _state_folder(spark, f"{STREAM_LAYOUT}/daily_revenue", folder),
     )
 
 
 def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_daily_active_users(
-        spark, table_path(folder, "user_actions"), _state_folder(spark, "streams/daily_active_users", folder)
+        spark, table_path(folder, "user_actions"), _state_folder(spark, f"{STREAM_LAYOUT}/daily_active_users", folder)
     )
 
 
 def stream_new_users(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_new_users(
-        spark, table_path(folder, "user_actions"), _state_folder(spark, "streams/new_users", folder)
+        spark, table_path(folder, "user_actions"), _state_folder(spark, f"{STREAM_LAYOUT}/new_users", folder)
     )
 
 
@@ -387,7 +389,7 @@ def stream_courier_daily_costs(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         table_path(folder, "courier_actions"),
         read_table(spark, folder, "tariffs"),
-        _state_folder(spark, "streams/courier_daily_costs", folder),
+        _state_folder(spark, f"{STREAM_LAYOUT}/courier_daily_costs", folder),
         R,
     )
 
@@ -402,7 +404,7 @@ def stream_daily_gross_profit(spark: SparkSession, folder: str) -> DataFrame:
         t.products,
         t.vat_rates,
         t.tariffs,
-        _state_folder(spark, "streams/daily_gross_profit", folder),
+        _state_folder(spark, f"{STREAM_LAYOUT}/daily_gross_profit", folder),
         R,
     )
 

@@ -1,24 +1,18 @@
-"""Keyed event state for the streaming reports.
+"""Keyed event state for the streaming reports that built-in operators cannot express.
 
-Events from the order, user and courier streams are tagged with a state key
-and folded by one ``applyInPandasWithState`` operator, whose per-key state
+Two per-day figures need per-key memory beyond de-duplication:
+
+    courier_day  (courier_id, date)  deliveries so far; one more bonus courier when
+                                      the count first reaches the daily minimum
+    user         (user_id, -)         the user's first day; a late row with an earlier
+                                      time moves the user from one day to another
+
+Both are folded by one ``applyInPandasWithState`` operator whose per-key state
 lives in Spark's state store (checkpointed with the query).  For every key the
-operator emits only the *change* it makes to per-day figures: an order that is
-cancelled late emits a negative revenue, tax and assembly delta on its
-creation and acceptance days; a late delivery that lifts a courier-day to the
-bonus threshold emits one more bonus courier; a late event with an earlier
-time moves a user's first day.  Deltas are summed per day and merged into a
-day-level snapshot table by an idempotent ``foreachBatch`` sink.
-
-Keys (``kind``, ``k1``, ``k2``):
-
-    order        order_id, -        basket units (deduplicated by position), cancellation, acceptances
-    courier_day  courier_id, date   deliveries; bonus when reaching the daily minimum
-    active_day   0, date            any courier activity on the day
-    user_day     user_id, date      a user acting on the day
-    user         user_id, -         the user's first day
-
-Money travels as whole cents in ``long`` columns, so sums are exact.
+operator emits only the change it makes to per-day figures, as delta rows.
+Everything else in the streaming reports (orders, cancellations, acceptances,
+active days, active users) uses built-in streaming de-duplication and joins in
+the JVM.
 """
 
 from __future__ import annotations
@@ -26,42 +20,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 EVENT_SCHEMA = StructType(
     [
         StructField("kind", StringType()),
         StructField("k1", LongType()),
         StructField("k2", DateType()),
-        StructField("ev", StringType()),
         StructField("date", DateType()),
-        StructField("pos", IntegerType()),
-        StructField("price_c", LongType()),
-        StructField("tax_c", LongType()),
     ]
 )
 
-STATE_SCHEMA = StructType(
-    [
-        StructField("has_order", BooleanType()),
-        StructField("date", DateType()),
-        StructField("units", LongType()),
-        StructField("priced", LongType()),
-        StructField("rev_c", LongType()),
-        StructField("tax_c", LongType()),
-        StructField("cancelled", BooleanType()),
-        StructField("accepts", StringType()),
-        StructField("count", LongType()),
-    ]
-)
+STATE_SCHEMA = StructType([StructField("date", DateType()), StructField("count", LongType())])
 
 DELTA_FIELDS = [
     "units",
@@ -79,7 +49,7 @@ DELTA_SCHEMA = StructType([StructField("date", DateType())] + [StructField(f, Lo
 
 
 def event_columns(df: DataFrame) -> DataFrame:
-    """Project a tagged event frame onto the common event schema (missing columns NULL)."""
+    """Project a tagged event frame onto the fold's input schema (missing columns NULL)."""
     cols = []
     for field in EVENT_SCHEMA.fields:
         c = F.col(field.name) if field.name in df.columns else F.lit(None)
@@ -87,98 +57,57 @@ def event_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def delta_columns(df: DataFrame) -> DataFrame:
+    """Project a frame of per-day changes onto the delta schema (missing figures 0)."""
+    cols = [F.col("date").cast(DateType()).alias("date")]
+    for f in DELTA_FIELDS:
+        c = F.coalesce(F.col(f), F.lit(0)) if f in df.columns else F.lit(0)
+        cols.append(c.cast(LongType()).alias(f))
+    return df.select(*cols)
+
+
 def make_state_function(min_deliveries: int):
     """The per-key fold; a closure so Spark ships it to executors by value."""
-
     delta_fields = tuple(DELTA_FIELDS)
 
     def fold(key, batches, state):
-        import datetime as dt
-
         import pandas as pd
 
         kind = key[0]
         pdf = pd.concat(list(batches), ignore_index=True)
-        old = state.get if state.exists else (None,) * 9
-        has_order, odate, units, priced, rev_c, tax_c, cancelled, accepts, count = old
+        first, count = state.get if state.exists else (None, None)
         deltas = []
-        fields = list(delta_fields)
 
         def add(date, **values):
-            row = {"date": date}
-            row.update({f: 0 for f in fields})
+            row = dict.fromkeys(delta_fields, 0)
+            row["date"] = date
             row.update(values)
             deltas.append(row)
 
-        if kind == "order":
-            acc = {}
-            if accepts:
-                for part in accepts.split(","):
-                    d, n = part.split("=")
-                    acc[dt.date.fromisoformat(d)] = int(n)
-
-            def contributions(h, d0, u, p, r, t, c, a):
-                out = []
-                if c:
-                    return out
-                if h:
-                    out.append((d0, {"units": u, "priced": p, "rev_c": r, "tax_c": t}))
-                for d, n in a.items():
-                    out.append((d, {"accepted": n}))
-                return out
-
-            before = contributions(has_order, odate, units, priced, rev_c, tax_c, cancelled, dict(acc))
-            unit_rows = pdf[pdf["ev"] == "unit"]
-            if not has_order and len(unit_rows):
-                has_order = True
-                odate = unit_rows["date"].iloc[0]
-                items = unit_rows[unit_rows["pos"].notna()].drop_duplicates("pos")
-                known = items[items["price_c"].notna()]
-                units = int(len(items))
-                priced = int(len(known))
-                rev_c = int(known["price_c"].sum())
-                tax_c = int(known["tax_c"].sum())
-            if (pdf["ev"] == "cancel").any():
-                cancelled = True
-            accept_rows = pdf[pdf["ev"] == "accept"]
-            for d, n in accept_rows.groupby("date").size().items():
-                acc[d] = acc.get(d, 0) + int(n)
-            after = contributions(has_order, odate, units, priced, rev_c, tax_c, cancelled, acc)
-            for d, vals in before:
-                add(d, **{k: -v for k, v in vals.items()})
-            for d, vals in after:
-                add(d, **vals)
-            accepts = ",".join(f"{d.isoformat()}={n}" for d, n in sorted(acc.items())) or None
-            state.update((has_order, odate, units, priced, rev_c, tax_c, cancelled, accepts, count))
-        elif kind == "courier_day":
+        if kind == "courier_day":
             prev = count or 0
             now = prev + int(len(pdf))
-            crossed = 1 if prev < min_deliveries <= now else 0
-            add(key[2], deliveries=now - prev, bonus_couriers=crossed)
-            state.update((None, None, None, None, None, None, None, None, now))
-        elif kind in ("active_day", "user_day"):
-            if not state.exists:
-                add(key[2], **({"active": 1} if kind == "active_day" else {"users": 1}))
-                state.update((None, None, None, None, None, None, None, None, 1))
+            add(key[2], deliveries=now - prev, bonus_couriers=1 if prev < min_deliveries <= now else 0)
+            state.update((None, now))
         elif kind == "user":
-            first = pdf["date"].min()
-            if odate is None:
-                add(first, new_users=1)
-                odate = first
-            elif first < odate:
-                add(odate, new_users=-1)
-                add(first, new_users=1)
-                odate = first
-            state.update((None, odate, None, None, None, None, None, None, None))
+            earliest = pdf["date"].min()
+            if first is None:
+                add(earliest, new_users=1)
+                first = earliest
+            elif earliest < first:
+                add(first, new_users=-1)
+                add(earliest, new_users=1)
+                first = earliest
+            state.update((first, None))
 
         if deltas:
-            yield pd.DataFrame(deltas, columns=["date"] + fields)
+            yield pd.DataFrame(deltas, columns=["date", *delta_fields])
 
     return fold
 
 
 def fold_events(events: DataFrame, min_deliveries: int = 5) -> DataFrame:
-    """Stream of per-day deltas from a stream of tagged events."""
+    """Stream of per-day deltas from a stream of tagged courier-day or user events."""
     return events.groupBy("kind", "k1", "k2").applyInPandasWithState(
         make_state_function(min_deliveries),
         outputStructType=DELTA_SCHEMA,

@@ -1,16 +1,25 @@
 """Streaming versions of the daily reports.
 
 Each job reads the event tables as file streams (in file order, late rows
-included), folds them through the keyed state of :mod:`ledgerlens.streaming.state`,
-and keeps a day-level snapshot table current with an idempotent
-``foreachBatch`` sink: a batch id at or below the committed one is skipped, so
-a micro-batch replayed after a failure is never counted twice, and the
-checkpoint makes a restarted query continue where it stopped.  Static tables
-(catalogue, VAT rates, tariffs) are joined to the stream as ordinary batch
-DataFrames.
+included) and turns them into signed per-day changes ("deltas"):
+
+* built-in streaming operators do most of the work in the JVM: de-duplication
+  of re-sent orders, of cancellations, of active days and of (day, user) pairs,
+  and an inner stream-stream join of orders with cancellations that emits each
+  cancelled order once, whichever arrives last, so late cancellations restate
+  the order's creation day;
+* a keyed ``applyInPandasWithState`` fold (:mod:`ledgerlens.streaming.state`)
+  handles the courier-day bonus threshold and users' first days.
+
+An idempotent ``foreachBatch`` sink adds each micro-batch's deltas to a
+day-level snapshot table, written as a new version per batch; a batch id at or
+below the committed one is skipped, so a micro-batch replayed after a failure
+is never counted twice, and the checkpoint makes a restarted query continue
+where it stopped.  Static tables (catalogue, VAT rates, tariffs) are joined to
+the stream as ordinary DataFrames.
 
 With ``trigger(availableNow=True)`` a job processes everything present and
-stops; the same code runs continuously with a processing-time trigger.
+stops; the same plans run continuously with a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -29,7 +38,7 @@ from ledgerlens.plans.reports import gross_profit_from
 from ledgerlens.rules import DEFAULT_RULES, Rules
 from ledgerlens.sources import store
 from ledgerlens.sources.tables import SCHEMAS
-from ledgerlens.streaming.state import DELTA_FIELDS, event_columns, fold_events
+from ledgerlens.streaming.state import DELTA_FIELDS, delta_columns, event_columns, fold_events
 
 SNAPSHOT_SCHEMA = "date date, " + ", ".join(f"{f} long" for f in DELTA_FIELDS)
 
@@ -48,71 +57,90 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
     return reader.parquet(stream_path(spark, path))
 
 
-# Event taggers
+# Per-day changes computed with built-in streaming operators
 
-def order_unit_events(orders: DataFrame, priced_products: DataFrame) -> DataFrame:
-    """One event per basket position (an empty/NULL basket gives one position-less event)."""
-    units = orders.where(F.col("order_id").isNotNull()).select(
-        F.lit("order").alias("kind"),
-        F.col("order_id").alias("k1"),
-        F.lit("unit").alias("ev"),
-        day("creation_time").alias("date"),
-        F.posexplode_outer("product_ids").alias("pos", "product_id"),
+def order_deltas(orders: DataFrame, cancels: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Signed unit, revenue and VAT changes of kept orders by creation day.
+
+    Re-sent copies are dropped by streaming de-duplication on ``order_id``.
+    Every distinct order adds its units once; the inner stream-stream join of
+    distinct orders with distinct cancellations emits each cancelled order
+    exactly once, whichever side arrives last, and takes its units away again.
+    """
+    distinct = orders.where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"]).select(
+        "order_id", day("creation_time").alias("date"), "product_ids"
+    )
+    signed = distinct.withColumn("sign", F.lit(1)).unionByName(
+        distinct.join(cancels, "order_id").withColumn("sign", F.lit(-1))
+    )
+    units = signed.select("sign", "date", F.explode("product_ids").alias("product_id")).join(
+        catalogue, "product_id", "left"
+    )
+    return delta_columns(
+        units.select(
+            "date",
+            F.col("sign").alias("units"),
+            F.when(F.col("price_c").isNotNull(), F.col("sign")).alias("priced"),
+            (F.col("sign") * F.col("price_c")).alias("rev_c"),
+            (F.col("sign") * F.col("tax_c")).alias("tax_c"),
+        )
     )
-    return event_columns(units.join(priced_products, "product_id", "left"))
 
 
-def priced_catalogue(products: DataFrame, vat_rates: DataFrame | None, default_vat: int) -> DataFrame:
-    """product_id, price_c, tax_c (whole cents) for the static join with the order stream."""
-    if vat_rates is None:
-        vat_rates = products.sparkSession.createDataFrame([], SCHEMAS["vat_rates"])
-    cents = product_vat(products, vat_rates, default_vat)
-    return cents.select(
-        "product_id",
-        (F.col("price") * 100).cast("long").alias("price_c"),
-        (F.col("goods_tax") * 100).cast("long").alias("tax_c"),
+def distinct_cancels(user_actions: DataFrame) -> DataFrame:
+    """Each cancelled order_id once (exact 'cancel_order', non-null id)."""
+    return (
+        user_actions.where((F.col("action") == CANCEL) & F.col("order_id").isNotNull())
+        .select("order_id")
+        .dropDuplicates(["order_id"])
     )
 
 
-def cancel_events(user_actions: DataFrame) -> DataFrame:
-    return event_columns(
-        user_actions.where((F.col("action") == CANCEL) & F.col("order_id").isNotNull()).select(
-            F.lit("order").alias("kind"), F.col("order_id").alias("k1"), F.lit("cancel").alias("ev")
+def acceptance_deltas(courier_actions: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Signed acceptances of kept orders by acceptance day (every repeated row counts)."""
+    accepts = courier_actions.where(F.col("action") == ACCEPT).select("order_id", day("time").alias("date"))
+    return delta_columns(
+        accepts.select("date", F.lit(1).alias("accepted")).unionByName(
+            accepts.join(cancels, "order_id").select("date", F.lit(-1).alias("accepted"))
         )
     )
 
 
-def accept_events(courier_actions: DataFrame) -> DataFrame:
-    return event_columns(
-        courier_actions.where(F.col("action") == ACCEPT).select(
-            F.lit("order").alias("kind"),
-            F.col("order_id").alias("k1"),
-            F.lit("accept").alias("ev"),
-            day("time").alias("date"),
-        )
+def active_day_deltas(courier_actions: DataFrame) -> DataFrame:
+    """One change per day with any courier activity."""
+    return delta_columns(
+        courier_actions.select(day("time").alias("date")).dropDuplicates(["date"]).withColumn("active", F.lit(1))
     )
 
 
-def delivery_events(courier_actions: DataFrame) -> DataFrame:
-    return event_columns(
-        courier_actions.where(F.col("action") == DELIVER).select(
-            F.lit("courier_day").alias("kind"),
-            F.col("courier_id").alias("k1"),
-            day("time").alias("k2"),
-            F.lit("deliver").alias("ev"),
-        )
+def active_user_deltas(user_actions: DataFrame) -> DataFrame:
+    """One change per (day, user) first seen acting that day."""
+    return delta_columns(
+        user_actions.select(day("time").alias("date"), "user_id")
+        .dropDuplicates(["date", "user_id"])
+        .withColumn("users", F.lit(1))
     )
 
 
-def active_day_events(courier_actions: DataFrame) -> DataFrame:
-    return event_columns(
-        courier_actions.select(F.lit("active_day").alias("kind"), F.lit(0).alias("k1"), day("time").alias("k2"))
+def priced_catalogue(products: DataFrame, vat_rates: DataFrame | None, default_vat: int) -> DataFrame:
+    """product_id, price_c, tax_c (whole cents) for the static join with the order stream."""
+    if vat_rates is None:
+        vat_rates = products.sparkSession.createDataFrame([], SCHEMAS["vat_rates"])
+    cents = product_vat(products, vat_rates, default_vat)
+    return cents.select(
+        "product_id",
+        (F.col("price") * 100).cast("long").alias("price_c"),
+        (F.col("goods_tax") * 100).cast("long").alias("tax_c"),
     )
 
 
-def user_day_events(user_actions: DataFrame) -> DataFrame:
+# Events for the keyed Python fold
+
+def delivery_events(courier_actions: DataFrame) -> DataFrame:
     return event_columns(
-        user_actions.select(F.lit("user_day").alias("kind"), F.col("user_id").alias("k1"), day("time").alias("k2"))
+        courier_actions.where(F.col("action") == DELIVER).select(
+            F.lit("courier_day").alias("kind"), F.col("courier_id").alias("k1"), day("time").alias("k2")
+        )
     )
 
 
@@ -144,11 +172,10 @@ def merge_deltas(deltas: DataFrame, batch_id: int, table: str) -> None:
     store.write_version(merged, table, tag=f"b{batch_id:012d}")
 
 
-def run_fold(events: DataFrame, table: str, checkpoint: str, min_deliveries: int) -> None:
-    """Run the keyed fold over everything available and merge it into ``table``."""
+def run_deltas(deltas: DataFrame, table: str, checkpoint: str) -> None:
+    """Run a stream of per-day deltas over everything available, merging it into ``table``."""
     query = (
-        fold_events(events, min_deliveries)
-        .writeStream.outputMode("append")
+        deltas.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: merge_deltas(df, batch_id, table))
         .trigger(availableNow=True)
@@ -157,8 +184,18 @@ def run_fold(events: DataFrame, table: str, checkpoint: str, min_deliveries: int
     query.awaitTermination()
 
 
-def snapshot(spark: SparkSession, table: str) -> DataFrame:
-    return store.read_current(spark, table) or spark.createDataFrame([], SNAPSHOT_SCHEMA)
+def run_fold(events: DataFrame, table: str, checkpoint: str, min_deliveries: int) -> None:
+    """Run the keyed fold over everything available and merge its deltas into ``table``."""
+    run_deltas(fold_events(events, min_deliveries), table, checkpoint)
+
+
+def snapshot(spark: SparkSession, *tables: str) -> DataFrame:
+    """Day-level figures summed over one or more snapshot tables."""
+    frames = [store.read_current(spark, t) or spark.createDataFrame([], SNAPSHOT_SCHEMA) for t in tables]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.groupBy("date").agg(*[F.sum(f).cast("long").alias(f) for f in DELTA_FIELDS])
 
 
 def _money_from_cents(c: str) -> F.Column:
@@ -214,11 +251,13 @@ def stream_daily_revenue(
     max_files: int | None = None,
 ) -> DataFrame:
     """date, revenue of kept orders, kept current from order and user event streams."""
-    events = order_unit_events(
-        read_stream(spark, orders_path, "shop_orders", max_files), priced_catalogue(products, None, 20)
-    ).unionByName(cancel_events(read_stream(spark, user_actions_path, "user_actions", max_files)))
+    deltas = order_deltas(
+        read_stream(spark, orders_path, "shop_orders", max_files),
+        distinct_cancels(read_stream(spark, user_actions_path, "user_actions", max_files)),
+        priced_catalogue(products, None, DEFAULT_RULES.default_vat),
+    )
     table = f"{state_dir}/snapshot"
-    run_fold(events, table, f"{state_dir}/checkpoint", DEFAULT_RULES.min_deliveries)
+    run_deltas(deltas, table, f"{state_dir}/checkpoint")
     return revenue_view(snapshot(spark, table)).select("date", "revenue").orderBy("date")
 
 
@@ -226,9 +265,9 @@ def stream_daily_active_users(
     spark: SparkSession, user_actions_path: str, state_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """date, unique_users kept current from the user event stream."""
-    events = user_day_events(read_stream(spark, user_actions_path, "user_actions", max_files))
+    deltas = active_user_deltas(read_stream(spark, user_actions_path, "user_actions", max_files))
     table = f"{state_dir}/snapshot"
-    run_fold(events, table, f"{state_dir}/checkpoint", DEFAULT_RULES.min_deliveries)
+    run_deltas(deltas, table, f"{state_dir}/checkpoint")
     return (
         snapshot(spark, table)
         .where(F.col("users") > 0)
@@ -272,22 +311,29 @@ def stream_daily_gross_profit(
     rules: Rules = DEFAULT_RULES,
     max_files: int | None = None,
 ) -> DataFrame:
-    """The daily gross profit report, kept current from the three event streams."""
-    catalogue = priced_catalogue(products, vat_rates, rules.default_vat)
+    """The daily gross profit report, kept current from the three event streams.
+
+    Two queries share the input: one built from streaming de-duplication and
+    joins (revenue, VAT, assembly, active days), one keyed Python fold for the
+    courier-day bonus threshold.  Each keeps its own checkpoint and snapshot.
+    """
+
+    def users() -> DataFrame:
+        return read_stream(spark, user_actions_path, "user_actions", max_files)
 
     def couriers() -> DataFrame:
         return read_stream(spark, courier_actions_path, "courier_actions", max_files)
 
-    events = (
-        order_unit_events(read_stream(spark, orders_path, "shop_orders", max_files), catalogue)
-        .unionByName(cancel_events(read_stream(spark, user_actions_path, "user_actions", max_files)))
-        .unionByName(accept_events(couriers()))
-        .unionByName(delivery_events(couriers()))
-        .unionByName(active_day_events(couriers()))
+    ledger = (
+        order_deltas(
+            read_stream(spark, orders_path, "shop_orders", max_files),
+            distinct_cancels(users()),
+            priced_catalogue(products, vat_rates, rules.default_vat),
+        )
+        .unionByName(acceptance_deltas(couriers(), distinct_cancels(users())))
+        .unionByName(active_day_deltas(couriers()))
     )
-    table = f"{state_dir}/snapshot"
-    run_fold(events, table, f"{state_dir}/checkpoint", rules.min_deliveries)
-    snap = snapshot(spark, table)
-    rt = revenue_view(snap)
-    costs = costs_view(snap, tariffs, rules.delivery_fee)
-    return gross_profit_from(rt, costs)
+    run_deltas(ledger, f"{state_dir}/ledger", f"{state_dir}/ledger_checkpoint")
+    run_fold(delivery_events(couriers()), f"{state_dir}/couriers", f"{state_dir}/couriers_checkpoint", rules.min_deliveries)
+    snap = snapshot(spark, f"{state_dir}/ledger", f"{state_dir}/couriers")
+    return gross_profit_from(revenue_view(snap), costs_view(snap, tariffs, rules.delivery_fee))

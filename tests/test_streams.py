@@ -8,6 +8,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerlens.operators import costs as cost_ops
 from ledgerlens.operators import users as user_ops
@@ -26,6 +27,15 @@ ARROW = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """Tiny inputs: two state-store partitions keep each micro-batch cheap."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def late_rows():
     """Fixture rows plus rows that arrive late: a re-sent order copy, a cancellation after
     delivery, a user's earlier action, a repeated delivery and an unknown action value."""
