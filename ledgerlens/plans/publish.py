@@ -54,8 +54,8 @@ def publish_reports(spark: SparkSession, t: ShopTables, output: str, rules: Rule
     counts = []
     for name in REPORT_NAMES:
         table = f"{output.rstrip('/')}/{name}"
-        # Day-level and product-level reports are small: one output file each.
-        store.write_version(plans[name]().coalesce(1), table)
+        # Adaptive execution coalesces the small day-level outputs into few files.
+        store.write_version(plans[name](), table)
         written = store.read_current(spark, table)
         counts.append(written.select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]
