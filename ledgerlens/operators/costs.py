@@ -9,8 +9,10 @@ year); a month without a row costs nothing for those parts.
 Delivery, fixed and bonus figures come from one (date, courier) aggregate of
 the courier log, the largest table, so it is scanned and shuffled once for all
 three; the hot in-house courier account collapses map-side in that aggregate.
-Tariffs are keyed by month number, unique and within 1..12, so broadcasting
-them is bounded by twelve rows whatever the data size.
+Tariffs hold one row per month number and never grow, so the planner's
+size-checked broadcast (``spark.sql.autoBroadcastJoinThreshold``) ships them to
+every task; no hint forces it, so an unexpectedly large tariff table falls back
+to a sort-merge join instead of an oversized broadcast.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ from ledgerlens.operators.orders import ACCEPT, DELIVER, exclude_cancelled
 
 
 def month_tariffs(tariffs: DataFrame) -> DataFrame:
-    """Tariff rows keyed by ``month``; at most twelve rows, so always broadcast."""
-    return F.broadcast(tariffs.select("month", "fixed_per_day", "assembly_per_order", "bonus_per_courier"))
+    """Tariff rows keyed by ``month``, pruned to the rate columns."""
+    return tariffs.select("month", "fixed_per_day", "assembly_per_order", "bonus_per_courier")
 
 
 def with_tariffs(df: DataFrame, tariffs: DataFrame, date_col: str = "date") -> DataFrame:
