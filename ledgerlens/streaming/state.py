@@ -74,7 +74,16 @@ def make_state_function(min_deliveries: int):
         import pandas as pd
 
         kind = key[0]
-        pdf = pd.concat(list(batches), ignore_index=True)
+        # Read the key's rows one Arrow batch at a time: the fold needs only a
+        # row count and an earliest date, so a hot key never sits in memory whole.
+        rows = 0
+        batch_minima = []
+        for pdf in batches:
+            rows += len(pdf)
+            if kind == "user":
+                dated = pdf["date"].dropna()
+                if len(dated):
+                    batch_minima.append(dated.min())
         first, count = state.get if state.exists else (None, None)
         deltas = []
 
@@ -86,11 +95,12 @@ def make_state_function(min_deliveries: int):
 
         if kind == "courier_day":
             prev = count or 0
-            now = prev + int(len(pdf))
+            now = prev + rows
             add(key[2], deliveries=now - prev, bonus_couriers=1 if prev < min_deliveries <= now else 0)
             state.update((None, now))
-        elif kind == "user":
-            earliest = pdf["date"].min()
+        elif kind == "user" and batch_minima:
+            # rows without a date say nothing about the first day and are skipped
+            earliest = min(batch_minima)
             if first is None:
                 add(earliest, new_users=1)
                 first = earliest

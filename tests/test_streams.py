@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from ledgerlens.operators import users as user_ops
 from ledgerlens.plans import reports
 from ledgerlens.rules import DEFAULT_RULES as R
 from ledgerlens.streaming import streams
+from ledgerlens.streaming.state import make_state_function
 from tests.shop_fixture import rows, shop_tables
 
 ARROW = {
@@ -112,3 +114,53 @@ def test_revenue_users_and_courier_streams(spark, scratch):
                                              R.min_deliveries)
     assert bag(courier) == bag(expected.where("deliveries > 0").select(
         "date", "deliveries", "delivery_costs", "bonus_couriers", "bonus_costs"))
+
+
+class _HeldState:
+    """Stand-in for Spark's group state, holding one tuple in memory."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def _fold_once(fold, key, *frames, state):
+    out = list(fold(key, iter(frames), state))
+    return pd.concat(out, ignore_index=True) if out else pd.DataFrame()
+
+
+def test_fold_counts_a_key_across_many_batches():
+    fold = make_state_function(min_deliveries=5)
+    d = dt.date(2022, 9, 1)
+    key = ("courier_day", 7, d)
+    state = _HeldState()
+    batch = lambda n: pd.DataFrame({"kind": ["courier_day"] * n, "k1": [7] * n, "k2": [d] * n, "date": [None] * n})
+    first = _fold_once(fold, key, batch(2), batch(0), batch(4), state=state)
+    assert first[["deliveries", "bonus_couriers"]].values.tolist() == [[6, 1]]
+    second = _fold_once(fold, key, batch(3), state=state)
+    assert second[["deliveries", "bonus_couriers"]].values.tolist() == [[3, 0]]
+    assert state.get == (None, 9)
+
+
+def test_fold_moves_a_user_to_an_earlier_day_across_batches():
+    fold = make_state_function(min_deliveries=5)
+    d1, d2, d3 = dt.date(2022, 9, 1), dt.date(2022, 9, 2), dt.date(2022, 9, 3)
+    key = ("user", 42, None)
+    state = _HeldState()
+    batch = lambda *days: pd.DataFrame({"kind": ["user"] * len(days), "k1": [42] * len(days), "k2": [None] * len(days), "date": list(days)})
+    first = _fold_once(fold, key, batch(d3, None), batch(d2), state=state)
+    assert first[["date", "new_users"]].values.tolist() == [[d2, 1]]
+    later = _fold_once(fold, key, batch(d3), batch(d1), state=state)
+    assert later[["date", "new_users"]].values.tolist() == [[d2, -1], [d1, 1]]
+    assert _fold_once(fold, key, batch(d2), state=state).empty
+    assert state.get == (d1, None)
