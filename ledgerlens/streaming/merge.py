@@ -13,6 +13,12 @@ folders of a batch are written first and the manifest is swapped last, so a
 stop part-way leaves the previous state intact; merging a batch whose number is
 not above the committed one is a no-op, which makes replays idempotent and
 lets a restarted run resume after the last merged batch.
+
+Every batch reads all log folders, so once a log has more than
+``compact_after`` folders the batch rewrites its union as one folder and the
+manifest names only that one from then on.  Compaction is part of the same
+manifest swap, so it is as atomic as the merge itself; the replaced folders
+are left in place for the operator to remove.
 """
 
 from __future__ import annotations
@@ -56,6 +62,25 @@ def _read_all(spark: SparkSession, target: str, folders: list[str], schema: str)
     return reduce(DataFrame.unionByName, frames, empty)
 
 
+COMPACT_AFTER = 16
+
+
+def _compacted(
+    spark: SparkSession,
+    target: str,
+    folders: list[str],
+    schema: str,
+    name: str,
+    batch_no: int,
+    compact_after: int,
+    partition_by: list[str] | None = None,
+) -> list[str]:
+    """The log's folders, rewritten as one folder once there are more than ``compact_after``."""
+    if len(folders) <= compact_after:
+        return folders
+    return [_write(_read_all(spark, target, folders, schema), target, name, batch_no, partition_by)]
+
+
 def _commit(spark: SparkSession, target: str, manifest: dict) -> None:
     store.write_text(spark, f"{target.rstrip('/')}/{store.POINTER}", json.dumps(manifest, sort_keys=True))
 
@@ -74,6 +99,7 @@ def merge_daily_revenue(
     orders: DataFrame,
     user_actions: DataFrame,
     products: DataFrame,
+    compact_after: int = COMPACT_AFTER,
 ) -> bool:
     """Merge batch ``batch_no`` (1, 2, ...) into the stored daily revenue; False if already merged."""
     m = read_manifest(spark, target)
@@ -114,6 +140,8 @@ def merge_daily_revenue(
     )
     daily = read_daily_revenue(spark, target).join(touched, "date", "left_anti").unionByName(recomputed)
     m2["daily"] = _write(daily.coalesce(1), target, "daily", batch_no)
+    m2["orders"] = _compacted(spark, target, m2["orders"], ORDERS_LOG, "orders", batch_no, compact_after, ["date"])
+    m2["cancels"] = _compacted(spark, target, m2["cancels"], CANCELS_LOG, "cancels", batch_no, compact_after)
     _commit(spark, target, m2)
     return True
 
@@ -125,7 +153,9 @@ def read_user_first_activity(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(USERS).parquet(f"{target.rstrip('/')}/{m['users']}")
 
 
-def merge_user_first_activity(spark: SparkSession, target: str, batch_no: int, user_actions: DataFrame) -> bool:
+def merge_user_first_activity(
+    spark: SparkSession, target: str, batch_no: int, user_actions: DataFrame, compact_after: int = COMPACT_AFTER
+) -> bool:
     """Merge batch ``batch_no`` of user events into the stored per-user first days."""
     m = read_manifest(spark, target)
     if batch_no <= m["batch"]:
@@ -156,5 +186,7 @@ def merge_user_first_activity(spark: SparkSession, target: str, batch_no: int, u
     )
     users = read_user_first_activity(spark, target).join(touched, "user_id", "left_anti").unionByName(recomputed)
     m2["users"] = _write(users, target, "users", batch_no)
+    m2["pairs"] = _compacted(spark, target, m2["pairs"], PAIRS_LOG, "pairs", batch_no, compact_after)
+    m2["cancels"] = _compacted(spark, target, m2["cancels"], CANCELS_LOG, "cancels", batch_no, compact_after)
     _commit(spark, target, m2)
     return True
