@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import costs as cost_ops
 from ledgerlens.operators import orders as order_ops
 from ledgerlens.operators import products as product_ops
+from ledgerlens.operators import service as service_ops
 from ledgerlens.operators import tax as tax_ops
 from ledgerlens.operators import users as user_ops
 from ledgerlens.plans import checks, publish, reports
@@ -412,3 +413,8 @@ def stream_daily_gross_profit(spark: SparkSession, folder: str) -> DataFrame:
 def courier_daily_pay(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return cost_ops.courier_daily_pay(t.courier_actions, t.tariffs, R.delivery_fee, R.min_deliveries)
+
+
+def delivery_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery day, median and 90th percentile minutes from acceptance to delivery."""
+    return service_ops.delivery_durations(tables(spark, folder).courier_actions)
