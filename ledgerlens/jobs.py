@@ -418,3 +418,8 @@ def courier_daily_pay(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery day, median and 90th percentile minutes from acceptance to delivery."""
     return service_ops.delivery_durations(tables(spark, folder).courier_actions)
+
+
+def courier_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier and day, distinct deliveries, active hours and deliveries per hour."""
+    return service_ops.courier_utilisation(tables(spark, folder).courier_actions)

@@ -60,3 +60,44 @@ def delivery_durations(courier_actions: DataFrame) -> DataFrame:
         _minutes(F.col("median_seconds")).alias("median_minutes"),
         _minutes(F.col("p90_seconds")).alias("p90_minutes"),
     )
+
+
+def _rounded_ratio(numerator: F.Column, denominator: F.Column) -> F.Column:
+    """numerator / denominator rounded half up to 0.01, by integer arithmetic (both non-negative longs)."""
+    scaled = numerator.cast("long") * F.lit(200) + denominator.cast("long")
+    twice = denominator.cast("long") * F.lit(2)
+    # floor(scaled / twice): the difference is an exact multiple, so the quotient is exact
+    hundredths = ((scaled - F.pmod(scaled, twice)) / twice).cast("long")
+    return (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(12,2)")
+
+
+def courier_utilisation(courier_actions: DataFrame) -> DataFrame:
+    """date, courier_id, deliveries, active_hours, deliveries_per_hour per courier-day with a delivery.
+
+    ``deliveries`` counts distinct delivered orders, so copies of an event count
+    once.  ``active_hours`` spans the courier's first acceptance to last
+    delivery that day; it is NULL when no acceptance that day precedes the last
+    delivery (an order accepted the evening before), and
+    ``deliveries_per_hour`` is NULL when the span is NULL or under a second.
+    Both are rounded half up to 0.01 with integer arithmetic, so no
+    intermediate rounding can shift the last digit.  The (courier, day)
+    aggregate merges map-side, so a hot in-house courier account stays cheap.
+    """
+    per_day = courier_actions.groupBy(day("time").alias("date"), "courier_id").agg(
+        F.countDistinct(F.when(F.col("action") == DELIVER, F.col("order_id"))).alias("deliveries"),
+        F.min(F.when(F.col("action") == ACCEPT, F.col("time"))).alias("first_accept"),
+        F.max(F.when(F.col("action") == DELIVER, F.col("time"))).alias("last_delivery"),
+    )
+    seconds = F.when(
+        F.col("first_accept") <= F.col("last_delivery"),
+        F.timestamp_diff("SECOND", F.col("first_accept"), F.col("last_delivery")),
+    )
+    hours = _rounded_ratio(seconds, F.lit(3600))
+    per_hour = F.when(seconds > 0, _rounded_ratio(F.col("deliveries") * F.lit(3600), seconds))
+    return per_day.where(F.col("deliveries") > 0).select(
+        "date",
+        "courier_id",
+        "deliveries",
+        hours.alias("active_hours"),
+        per_hour.alias("deliveries_per_hour"),
+    )

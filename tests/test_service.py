@@ -7,7 +7,7 @@ import math
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
-from ledgerlens.operators.service import delivery_durations
+from ledgerlens.operators.service import courier_utilisation, delivery_durations
 from ledgerlens.sources.tables import SCHEMAS
 
 
@@ -62,3 +62,55 @@ def test_delivery_durations_match_brute_force(spark):
     df = delivery_durations(spark.createDataFrame(rows, SCHEMAS["courier_actions"]))
     assert df.columns == ["date", "deliveries", "median_minutes", "p90_minutes"]
     assert {tuple(r) for r in df.collect()} == brute_force(rows)
+
+
+def utilisation_brute_force(rows):
+    days = {}
+    for courier, order_id, action, time in rows:
+        slot = days.setdefault((time.date(), courier), {"orders": set(), "accepts": [], "deliveries": []})
+        if action == "deliver_order":
+            slot["orders"].add(order_id)
+            slot["deliveries"].append(time)
+        elif action == "accept_order":
+            slot["accepts"].append(time)
+
+    def hundredths(n, d):
+        return (Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    out = set()
+    for (day, courier), slot in days.items():
+        if not slot["orders"]:
+            continue
+        first, last = min(slot["accepts"], default=None), max(slot["deliveries"])
+        seconds = int((last - first).total_seconds()) if first is not None and first <= last else None
+        hours = None if seconds is None else hundredths(seconds, 3600)
+        per_hour = hundredths(len(slot["orders"]) * 3600, seconds) if seconds else None
+        out.add((day, courier, len(slot["orders"]), hours, per_hour))
+    return out
+
+
+def test_courier_utilisation_matches_brute_force(spark):
+    rnd = random.Random(11)
+    base = dt.datetime(2022, 9, 1, 8, 0)
+    rows = []
+    for order_id in range(1, 300):
+        courier = rnd.randint(1, 6)
+        accepted = base + dt.timedelta(days=rnd.randint(0, 3), minutes=rnd.randint(0, 600), microseconds=rnd.randint(0, 999_999))
+        rows.append((courier, order_id, "accept_order", accepted))
+        if order_id % 7:
+            rows.append((courier, order_id, "deliver_order", accepted + dt.timedelta(seconds=rnd.randint(600, 4000))))
+    rows += [
+        rows[1],  # a copied delivery row counts once
+        (20, 500, "accept_order", dt.datetime(2022, 9, 1, 23, 50)),  # accepted the evening before
+        (20, 500, "deliver_order", dt.datetime(2022, 9, 2, 0, 20)),
+        (21, 501, "accept_order", dt.datetime(2022, 9, 1, 9, 0, 0, 100)),  # a span under one second
+        (21, 501, "deliver_order", dt.datetime(2022, 9, 1, 9, 0, 0, 900)),
+        (22, 502, "accept_order", dt.datetime(2022, 9, 1, 9, 0, 0)),  # 18 s: 0.005 h rounds half up
+        (22, 502, "deliver_order", dt.datetime(2022, 9, 1, 9, 0, 18)),
+        (23, 503, "accept_order", dt.datetime(2022, 9, 1, 9, 0)),  # accepts only: no row
+    ]
+    df = courier_utilisation(spark.createDataFrame(rows, SCHEMAS["courier_actions"]))
+    got = {tuple(r) for r in df.collect()}
+    assert got == utilisation_brute_force(rows)
+    assert (dt.date(2022, 9, 1), 22, 1, Decimal("0.01"), Decimal("200.00")) in got
+    assert (dt.date(2022, 9, 2), 20, 1, None, None) in got
