@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import day
+from ledgerlens.functions.money import rounded_ratio
 from ledgerlens.operators.orders import ACCEPT, DELIVER
 
 
@@ -62,15 +63,6 @@ def delivery_durations(courier_actions: DataFrame) -> DataFrame:
     )
 
 
-def _rounded_ratio(numerator: F.Column, denominator: F.Column) -> F.Column:
-    """numerator / denominator rounded half up to 0.01, by integer arithmetic (both non-negative longs)."""
-    scaled = numerator.cast("long") * F.lit(200) + denominator.cast("long")
-    twice = denominator.cast("long") * F.lit(2)
-    # floor(scaled / twice): the difference is an exact multiple, so the quotient is exact
-    hundredths = ((scaled - F.pmod(scaled, twice)) / twice).cast("long")
-    return (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(12,2)")
-
-
 def courier_utilisation(courier_actions: DataFrame) -> DataFrame:
     """date, courier_id, deliveries, active_hours, deliveries_per_hour per courier-day with a delivery.
 
@@ -79,7 +71,7 @@ def courier_utilisation(courier_actions: DataFrame) -> DataFrame:
     delivery that day; it is NULL when no acceptance that day precedes the last
     delivery (an order accepted the evening before), and
     ``deliveries_per_hour`` is NULL when the span is NULL or under a second.
-    Both are rounded half up to 0.01 with integer arithmetic, so no
+    Both are rounded half up to 0.01 with exact decimal arithmetic, so no
     intermediate rounding can shift the last digit.  The (courier, day)
     aggregate merges map-side, so a hot in-house courier account stays cheap.
     """
@@ -92,8 +84,8 @@ def courier_utilisation(courier_actions: DataFrame) -> DataFrame:
         F.col("first_accept") <= F.col("last_delivery"),
         F.timestamp_diff("SECOND", F.col("first_accept"), F.col("last_delivery")),
     )
-    hours = _rounded_ratio(seconds, F.lit(3600))
-    per_hour = F.when(seconds > 0, _rounded_ratio(F.col("deliveries") * F.lit(3600), seconds))
+    hours = rounded_ratio(seconds, F.lit(3600)).cast("decimal(12,2)")
+    per_hour = F.when(seconds > 0, rounded_ratio(F.col("deliveries") * F.lit(3600), seconds)).cast("decimal(12,2)")
     return per_day.where(F.col("deliveries") > 0).select(
         "date",
         "courier_id",
