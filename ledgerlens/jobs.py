@@ -423,3 +423,9 @@ def delivery_durations(spark: SparkSession, folder: str) -> DataFrame:
 def courier_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     """Per courier and day, distinct deliveries, active hours and deliveries per hour."""
     return service_ops.courier_utilisation(tables(spark, folder).courier_actions)
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first-activity cohort, buyers with a second kept order within 7 and 30 days."""
+    t = tables(spark, folder)
+    return user_ops.repeat_purchase_rate(t.shop_orders, t.user_actions)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import day, iso_weekday
-from ledgerlens.functions.money import MONEY
+from ledgerlens.functions.money import MONEY, rounded_pct
 from ledgerlens.operators.orders import (
     cancelled_order_ids,
     kept_orders,
@@ -227,6 +227,59 @@ def top_users_by_revenue(
     )
 
 
+def user_order_times(shop_orders: DataFrame, user_actions: DataFrame) -> DataFrame:
+    """user_id, order_id, ordered_at: each kept order once per user whose actions name it."""
+    owners = user_actions.where(F.col("order_id").isNotNull()).select("user_id", "order_id").distinct()
+    orders = kept_orders(shop_orders, user_actions).select("order_id", F.col("creation_time").alias("ordered_at"))
+    return owners.join(orders, "order_id")
+
+
+def repeat_purchase_rate(shop_orders: DataFrame, user_actions: DataFrame) -> DataFrame:
+    """cohort_date, users, buyers, repeat_7d, repeat_30d, repeat_7d_share, repeat_30d_share.
+
+    Cohorts are users' first-activity dates.  ``buyers`` have at least one kept
+    order; ``repeat_Nd`` counts buyers whose second kept order (by creation
+    time; two orders at the first time count as first and second) was created
+    at most N days after their first.  Shares are percentages of ``buyers``.
+
+    The second order comes from two hash aggregates around one join on
+    ``user_id``, not from a per-user window: a window would sort a hot account's
+    orders in one task, while here the aggregates merge map-side and adaptive
+    execution splits a skewed join partition.
+    """
+    uo = user_order_times(shop_orders, user_actions)
+    firsts = uo.groupBy("user_id").agg(F.min("ordered_at").alias("first_at"))
+    seconds = (
+        uo.join(firsts, "user_id")
+        .groupBy("user_id", "first_at")
+        .agg(
+            F.count(F.when(F.col("ordered_at") == F.col("first_at"), 1)).alias("at_first"),
+            F.min(F.when(F.col("ordered_at") > F.col("first_at"), F.col("ordered_at"))).alias("next_at"),
+        )
+        .select(
+            "user_id",
+            "first_at",
+            F.when(F.col("at_first") >= 2, F.col("first_at")).otherwise(F.col("next_at")).alias("second_at"),
+        )
+    )
+
+    def within(days: int) -> Column:
+        return F.col("second_at") <= F.col("first_at") + F.expr(f"INTERVAL {days} DAYS")
+
+    per_user = first_activity(user_actions).join(seconds, "user_id", "left")
+    return (
+        per_user.groupBy(F.col("first_date").alias("cohort_date"))
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.count("first_at").alias("buyers"),
+            F.count(F.when(within(7), 1)).alias("repeat_7d"),
+            F.count(F.when(within(30), 1)).alias("repeat_30d"),
+        )
+        .withColumn("repeat_7d_share", rounded_pct("repeat_7d", "buyers"))
+        .withColumn("repeat_30d_share", rounded_pct("repeat_30d", "buyers"))
+    )
+
+
 __all__ = [
     "active_users",
     "approx_daily_active_users",
@@ -243,8 +296,10 @@ __all__ = [
     "paid_actions",
     "paying_activity",
     "paying_pairs",
+    "repeat_purchase_rate",
     "top_users_by_revenue",
     "user_daily_revenue",
+    "user_order_times",
     "user_revenue_summary",
     "weekday_active_users",
     "weekday_paying_activity",
