@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import line_dedup, packing, quality
+from ledgerlens.llm import line_dedup, packing, quality, repeats, set_join
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -36,3 +36,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its quality measures, posterior quality and whether it is kept."""
     scored = quality.score_quality(_table(spark, folder, "documents", "doc_id", "text"), carry=("doc_id",))
     return scored.select("row.doc_id", *[c for c in scored.columns if c != "row"])
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the bytes cut because an earlier document holds the same 50 bytes, and a digest of the rest."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents", "doc_id", "text"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the group of documents that share 85 percent of their four-word shingles."""
+    return set_join.group_similar(_table(spark, folder, "documents", "doc_id", "text"), width=4, percent=85)
