@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.store import stored
 
 
+class Groups:
+    """Linked items within one task; keeps only links that join groups not yet joined."""
+
+    def __init__(self, n: int):
+        self.of, self.links = np.arange(n), []
+
+    def link(self, item: int, near: np.ndarray) -> None:
+        for group, at in zip(*np.unique(self.of[near], return_index=True), strict=True):
+            if group != self.of[item]:
+                self.links.append((item, int(near[at])))
+                self.of[self.of == group] = self.of[item]
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie each vertex's larger neighbours to the smallest vertex near it."""
     both = links.union(links.select("b", "a"))

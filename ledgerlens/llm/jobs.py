@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import line_dedup, packing, quality, repeats, set_join
+from ledgerlens.llm import caps, line_dedup, packing, quality, repeats, set_join
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -47,3 +47,8 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the group of documents that share 85 percent of their four-word shingles."""
     return set_join.group_similar(_table(spark, folder, "documents", "doc_id", "text"), width=4, percent=85)
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding its links to vectors of the same label at cosine 0.93 or more, and its group."""
+    return caps.link_near_vectors(_table(spark, folder, "embeddings", "vec_id", "embedding", "label"), least_cosine=0.93)

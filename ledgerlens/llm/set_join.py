@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import components
+from ledgerlens.llm.components import Groups, components
 from ledgerlens.llm.hashing import mix, slices, word_hashes
 from ledgerlens.llm.store import stored
 
@@ -97,21 +97,17 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     listed = owner[by_item]
     start = np.searchsorted(item[by_item], np.arange(item.max(initial=-1) + 2))
     ends = np.r_[0, np.cumsum(far)]
-    group, links = np.arange(len(sets)), []
+    groups = Groups(len(sets))
     for i in range(1, len(sets)):
         least = int(np.searchsorted(size, -(-percent * size[i] // 100)))
-        if least >= i or (group[least:i] == group[i]).all():
+        if least >= i or (groups.of[least:i] == groups.of[i]).all():
             continue
         lists = item[ends[i] : ends[i + 1]]
         runs = [listed[start[k] : start[k + 1]] for k in lists.tolist()]
         shared = np.bincount(np.concatenate(runs), minlength=i)[least:i] if runs else 0
         both = (size[least:i] + size[i] - (far[least:i] + far[i] - 2 * shared)) // 2
-        near = least + np.flatnonzero(100 * both >= percent * (size[least:i] + size[i] - both))
-        for g, at in zip(*np.unique(group[near], return_index=True), strict=True):
-            if g != group[i]:
-                links.append((int(order[i]), int(order[near[at]])))
-                group[group == g] = group[i]
-    return links
+        groups.link(i, least + np.flatnonzero(100 * both >= percent * (size[least:i] + size[i] - both)))
+    return [(int(order[i]), int(order[j])) for i, j in groups.links]
 
 
 def _described(docs: DataFrame, width: int) -> DataFrame:
