@@ -7,13 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import caps, line_dedup, packing, quality, repeats, set_join
+from ledgerlens.llm import caps, language, line_dedup, packing, quality, repeats, set_join
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").select(*columns)
 
 
+def _part(parts: int) -> Column:
+    """The part, from 0, that a document belongs to when documents are split for learning and testing."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
+
+
 def digest(text: Column) -> Column:
     """Lower-case hexadecimal SHA-256 of a text; null counts as empty."""
     return F.sha2(F.coalesce(text, F.lit("")), 256)
@@ -52,3 +57,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per embedding its links to vectors of the same label at cosine 0.93 or more, and its group."""
     return caps.link_near_vectors(_table(spark, folder, "embeddings", "vec_id", "embedding", "label"), least_cosine=0.93)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, from a network that has not seen a third of them."""
+    docs = _table(spark, folder, "documents", "doc_id", "text", "lang")
+    languages, network = language.learn_languages(docs.where(_part(3) != 1))
+    predicted = language.predict_language(docs.select("doc_id", "text"), languages, network)
+    return predicted.select("doc_id", (_part(3) == 1).alias("held_out"), "lang_pred", "score")
