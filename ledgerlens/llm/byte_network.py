@@ -27,7 +27,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _read(table: np.ndarray, matrix: np.ndarray, pieces: np.ndarray, steps: range, trace: list) -> np.ndarray:
-    """The unit's state after each byte; ``pieces`` is (PIECE, n), and, in ``trace``, what training needs."""
+    """The state after each byte of ``pieces`` (PIECE, n); ``trace`` collects what training needs."""
     states = np.empty((len(pieces), STATE, pieces.shape[1]), np.float32)
     state = np.zeros(states.shape[1:], np.float32)
     for t in steps:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import caps, language, line_dedup, packing, quality, repeats, set_join
+from ledgerlens.llm import caps, language, line_dedup, packing, quality, repeats, scoring, set_join
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -65,3 +65,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     languages, network = language.learn_languages(docs.where(_part(3) != 1))
     predicted = language.predict_language(docs.select("doc_id", "text"), languages, network)
     return predicted.select("doc_id", (_part(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model that has not seen a tenth of them."""
+    docs = _table(spark, folder, "documents", "doc_id", "text").withColumn("learn", _part(10) != 0)
+    scored = scoring.score_texts(docs)
+    return scored.select("doc_id", (_part(10) == 0).alias("held_out"), *scored.columns[1:])
