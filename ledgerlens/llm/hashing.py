@@ -98,3 +98,8 @@ def running_hash(data: np.ndarray) -> np.ndarray:
 def span_hash(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of the spans from ``start`` to before ``end``; equal bytes have equal hashes."""
     return mix((total[end] - total[start]) * powers(len(total))[1][start])
+
+
+def spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``start[i], start[i] + 1, ...``, ``count[i]`` numbers each."""
+    return np.arange(count.sum()) + np.repeat(start - np.r_[0, np.cumsum(count)[:-1]], count)

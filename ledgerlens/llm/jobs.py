@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import caps, language, line_dedup, packing, quality, repeats, scoring, set_join
+from ledgerlens.llm import caps, language, line_dedup, packing, piece_encoding, quality, repeats, scoring, set_join
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -72,3 +72,11 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents", "doc_id", "text").withColumn("learn", _part(10) != 0)
     scored = scoring.score_texts(docs)
     return scored.select("doc_id", (_part(10) == 0).alias("held_out"), *scored.columns[1:])
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids: per chunk their number, a checksum, and one of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_encoding.encode_texts(_table(spark, folder, "documents", "doc_id", "text"), model)
+    decoded = piece_encoding.decode_texts(encoded.withColumn("ids_crc32", F.crc32("ids")), model)
+    return decoded.select("doc_id", "chunk", "n_tokens", "ids_crc32", F.octet_length("decoded").alias("n_bytes"), F.crc32("decoded").alias("text_crc32"))

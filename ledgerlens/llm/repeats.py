@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.hashing import running_hash, slices, span_hash, text_bytes
+from ledgerlens.llm.hashing import running_hash, slices, span_hash, spread, text_bytes
 from ledgerlens.llm.prefix_index import smallest_owner
 
 ANCHOR = 16
@@ -72,24 +72,20 @@ def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x, kind) for x in column.to_pylist()]
 
 
-def _spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """``start[i], start[i] + 1, ...``, ``count[i]`` numbers each."""
-    return np.arange(count.sum()) + np.repeat(start - np.r_[0, np.cumsum(count)[:-1]], count)
-
-
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut every byte of a string of ``length`` bytes that also starts in a document with a smaller id.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns per row ``doc_id, kept`` (the bytes
     that stay, in order), ``n_bytes``, ``n_removed`` and ``n_spans``.  Strings are judged
     on the input; overlapping ones all count.  A null text counts as empty.  Rows with
     the same id do not shorten each other, and a row without id stays whole and
-    shortens none.  An empty table gives no rows.  ``length`` is 32 to 79.
+    shortens none.  An empty table gives no rows.  ``length`` is 32 to 79.  The columns
+    named by ``carry`` come along in the struct ``row``.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, -(-size // GROUP_BYTES))
     buckets = 2 * groups
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("row"))
     grouped = rows.withColumn("row_id", F.xxhash64("doc_id", "text")).withColumn("group", F.pmod("row_id", F.lit(groups)))
     # The same order in every step, so that a place in the group's text means the same.
     order = [("row_id", "ascending"), ("doc_id", "ascending")]
@@ -134,7 +130,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         sent = _packed({c: x[first] for c, x in columns.items()}, (code[first] % np.uint64(buckets)).astype(np.int64))
         data, _ = text_bytes(documents.sort_by(order)["text"].combine_chunks())
         passages = [
-            data[_spread(np.frombuffer(s, np.int64), np.frombuffer(c, np.uint8).astype(np.int64) + length - 1)].tobytes()
+            data[spread(np.frombuffer(s, np.int64), np.frombuffer(c, np.uint8).astype(np.int64) + length - 1)].tobytes()
             for s, c in zip(sent["start"], sent["count"], strict=True)
         ]
         # Later copies within the group are settled; their places travel along without text.
@@ -163,17 +159,17 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         begin = np.r_[0, np.cumsum(size)][:-1]
         closed = np.r_[0, np.cumsum(size[entry] + 1)]
         text = np.full(closed[-1], CLOSE, np.uint8)
-        text[_spread(closed[:-1], size[entry])] = data[_spread(begin[entry], size[entry])]
+        text[spread(closed[:-1], size[entry])] = data[spread(begin[entry], size[entry])]
         owner = np.full(len(text), np.iinfo(np.int64).max)
-        owner[_spread(closed[:-1], count[entry])] = np.repeat(doc[entry], count[entry])
+        owner[spread(closed[:-1], count[entry])] = np.repeat(doc[entry], count[entry])
         earliest = smallest_owner(text, owner, length) if len(text) else owner
         out, at = [], 0
         for start, n, own in zip(starts, counts, docs_of, strict=True):
             if len(own):
                 n = n.astype(np.int64)
-                places = _spread(closed[entry_of[at : at + len(own)]], n)
+                places = spread(closed[entry_of[at : at + len(own)]], n)
                 repeated = earliest[places] < np.repeat(own, n)
-                out.append((_spread(start, n)[repeated], None))
+                out.append((spread(start, n)[repeated], None))
                 at += len(own)
             else:
                 out.append((start, n))
@@ -198,6 +194,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         return pa.table(
             {
                 "doc_id": documents["doc_id"],
+                "row": documents["row"],
                 "kept": pa.array([stays[a:b] for a, b in zip(kept_at[:-1].tolist(), kept_at[1:].tolist(), strict=True)], pa.binary()),
                 "n_bytes": np.diff(at),
                 "n_removed": np.diff(removed),
@@ -214,9 +211,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         grouped.groupBy("group").cogroup(shared.groupBy("group")).applyInArrow(send, sent)
         .groupBy("bucket").applyInArrow(judge, "group long, start binary, count binary")
     )
-    return grouped.groupBy("group").cogroup(repeated.groupBy("group")).applyInArrow(
-        cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    )
+    schema = grouped.select("doc_id", "row").schema
+    for name, kind in (("kept", "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long")):
+        schema = schema.add(name, kind)
+    whole = grouped.groupBy("group").cogroup(repeated.groupBy("group")).applyInArrow(cut, schema)
+    return whole.withColumn("row", F.struct(*(F.col("row")[c].alias(c) for c in carry))) if carry else whole.drop("row")
 
 
 def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
