@@ -103,3 +103,14 @@ def span_hash(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
 def spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """``start[i], start[i] + 1, ...``, ``count[i]`` numbers each."""
     return np.arange(count.sum()) + np.repeat(start - np.r_[0, np.cumsum(count)[:-1]], count)
+
+
+def six_bytes(codes: np.ndarray) -> bytes:
+    """The upper 48 bits of each 64-bit code, for codes that already share a bucket by their lower bits."""
+    return (codes >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def from_six_bytes(data: bytes) -> np.ndarray:
+    codes = np.zeros((len(data) // 6, 8), np.uint8)
+    codes[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return codes.view("<u8").ravel()

@@ -51,17 +51,17 @@ def parted_neighbours(text: np.ndarray, order: np.ndarray, length: int) -> np.nd
     before = np.where(order > 0, text[order - 1].astype(np.int16), -1).astype(np.int16)
     same = np.argsort(before, kind="stable")
     # Prepending its preceding byte moves suffix number i to number moved[i].
-    moved, following, previous = np.empty(n, np.int64), np.full(n, n), np.full(n, -1)
-    moved[same] = np.arange(n)
+    moved, following, previous = np.empty(n, np.int32), np.full(n, n, np.int32), np.full(n, -1, np.int32)
+    moved[same] = np.arange(n, dtype=np.int32)
     alike = before[same[1:]] == before[same[:-1]]
     following[same[:-1][alike]] = same[1:][alike]
     previous[same[1:][alike]] = same[:-1][alike]
     parted = np.zeros(n + 1, bool)
     parted[[0, n]] = True
-    low, high = np.array([0]), np.array([n])
+    low, high = np.array([0], np.int32), np.array([n], np.int32)
     for _ in range(length):
         size = high - low
-        inside = np.arange(size.sum()) + np.repeat(low - np.r_[0, np.cumsum(size)[:-1]], size)
+        inside = np.arange(size.sum(), dtype=np.int32) + np.repeat((low - np.r_[0, np.cumsum(size)[:-1]]).astype(np.int32), size)
         first = inside[previous[inside] < np.repeat(low, size)]
         last = inside[following[inside] >= np.repeat(high, size)]
         low, high = np.sort(moved[first]), np.sort(moved[last]) + 1

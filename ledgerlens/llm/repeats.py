@@ -15,7 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.hashing import running_hash, slices, span_hash, spread, text_bytes
+from ledgerlens.llm.hashing import (
+    from_six_bytes,
+    mix,
+    running_hash,
+    six_bytes,
+    slices,
+    span_hash,
+    spread,
+    text_bytes,
+)
 from ledgerlens.llm.prefix_index import smallest_owner
 
 ANCHOR = 16
@@ -55,7 +64,7 @@ def anchored_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
             count = np.diff(np.r_[start, n])
             keep = valid[start]
             start, count = start[keep], count[keep]
-            found.append((least[start] >> np.uint64(6), span_hash(total, start, start + count + length - 1), start + offset, count, row[start] + first))
+            found.append((mix(least[start] >> np.uint64(6)), span_hash(total, start, start + count + length - 1), start + offset, count, row[start] + first))
         offset += len(data)
     empty = np.zeros(0, np.int64)
     return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (empty.view(np.uint64),) * 2 + (empty,) * 3
@@ -104,38 +113,41 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
         code, doc = code[by_code], doc[by_code]
         first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]]) if len(code) else np.zeros(0, int)
         several = doc[first] != doc[np.r_[first[1:], len(doc)] - 1] if len(code) else np.zeros(0, bool)
-        marked = (code[first] << np.uint64(1)) | several.astype(np.uint64)
-        sent = _packed({"codes": marked}, (code[first] % np.uint64(buckets)).astype(np.int64))
-        return pa.table({"bucket": pa.array(sent["bucket"], pa.int64()), "group": pa.array([key[0].as_py()] * len(sent["bucket"]), pa.int64()), "codes": pa.array(sent["codes"], pa.binary())})
+        sent = _packed({"codes": code[first].astype("<u8"), "several": several}, (code[first] % np.uint64(buckets)).astype(np.int64))
+        codes = [six_bytes(np.frombuffer(x, np.uint64)) for x in sent["codes"]]
+        columns = [sent["bucket"], [key[0].as_py()] * len(codes)], [codes, sent["several"]]
+        arrays = [pa.array(c, t) for cs, t in zip(columns, (pa.int64(), pa.binary()), strict=True) for c in cs]
+        return pa.table(dict(zip(("bucket", "group", "codes", "several"), arrays, strict=True)))
 
     def answer(announced: pa.Table) -> pa.Table:
-        """To each group those of its anchors that other documents hold too."""
-        marked = _unpacked(announced["codes"], np.uint64)
-        code, n = np.unique(np.concatenate(marked) >> np.uint64(1), return_counts=True)
-        several = code[n > 1]
-        shared = [x[(x & np.uint64(1)).astype(bool) | np.isin(x >> np.uint64(1), several)] >> np.uint64(1) for x in marked]
-        return pa.table({"group": announced["group"], "codes": pa.array([x.tobytes() for x in shared], pa.binary())})
+        """To each group a mark per announced anchor: whether several documents hold it."""
+        codes = [from_six_bytes(x) for x in announced["codes"].to_pylist()]
+        _, place, n = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+        shared = (n > 1)[place] | np.frombuffer(b"".join(announced["several"].to_pylist()), bool)
+        ends = np.cumsum([len(c) for c in codes])
+        held = [c[m] for c, m in zip(codes, np.split(shared, ends[:-1]), strict=True)]
+        return pa.table({"group": announced["group"], "codes": pa.array([x.tobytes() for x in held], pa.binary())})
 
     def send(key: tuple, documents: pa.Table, shared: pa.Table) -> pa.Table:
         """Text around shared anchors; of equal passages only the first document's."""
         code, whole, start, count, doc = runs_of(documents)
-        wanted = np.isin(code, np.concatenate([np.zeros(0, np.uint64), *_unpacked(shared["codes"], np.uint64)]))
+        wanted = np.isin(code >> np.uint64(16), np.concatenate([np.zeros(0, np.uint64), *_unpacked(shared["codes"], np.uint64)]))
         code, whole, start, count, doc = (x[wanted] for x in (code, whole, start, count, doc))
         by_whole = np.lexsort((doc, whole))
         new = np.r_[True, whole[by_whole][1:] != whole[by_whole][:-1]][: len(whole)]
         leader = np.empty_like(doc)
         leader[by_whole] = doc[by_whole][np.flatnonzero(new)][np.cumsum(new) - 1] if len(doc) else doc
         first = doc == leader
-        columns = {"whole": whole, "start": start, "count": count.astype(np.uint8), "doc": doc}
+        columns = {"whole": whole, "start": start.astype(np.uint32), "count": count.astype(np.uint8), "doc": doc}
         sent = _packed({c: x[first] for c, x in columns.items()}, (code[first] % np.uint64(buckets)).astype(np.int64))
         data, _ = text_bytes(documents.sort_by(order)["text"].combine_chunks())
         passages = [
-            data[spread(np.frombuffer(s, np.int64), np.frombuffer(c, np.uint8).astype(np.int64) + length - 1)].tobytes()
+            data[spread(np.frombuffer(s, np.uint32).astype(np.int64), np.frombuffer(c, np.uint8).astype(np.int64) + length - 1)].tobytes()
             for s, c in zip(sent["start"], sent["count"], strict=True)
         ]
         # Later copies within the group are settled; their places travel along without text.
         group = key[0].as_py()
-        settled = [[group % buckets], [b""], [start[~first].tobytes()], [columns["count"][~first].tobytes()], [b""], [b""]]
+        settled = [[group % buckets], [b""], [columns["start"][~first].tobytes()], [columns["count"][~first].tobytes()], [b""], [b""]]
         kinds = [pa.int64(), *[pa.binary()] * 5]
         values = [*sent.values(), passages]
         table = {c: pa.array([*v, *s], t) for c, v, s, t in zip((*sent, "passages"), values, settled, kinds, strict=True)}
@@ -144,7 +156,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
     def judge(sent: pa.Table) -> pa.Table:
         """Places of strings that start in an earlier document."""
         sent = sent.sort_by("group")
-        starts, counts = _unpacked(sent["start"], np.int64), _unpacked(sent["count"], np.uint8)
+        starts, counts = _unpacked(sent["start"], np.uint32), _unpacked(sent["count"], np.uint8)
         docs_of, wholes = _unpacked(sent["doc"], np.int64), _unpacked(sent["whole"], np.uint64)
         whole, doc = np.concatenate(wholes), np.concatenate(docs_of)
         count = np.concatenate([c for c, d in zip(counts, docs_of, strict=True) if len(d)] or [np.zeros(0, np.uint8)]).astype(np.int64)
@@ -169,20 +181,21 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
                 n = n.astype(np.int64)
                 places = spread(closed[entry_of[at : at + len(own)]], n)
                 repeated = earliest[places] < np.repeat(own, n)
-                out.append((spread(start, n)[repeated], None))
+                out.append((spread(start.astype(np.int64), n)[repeated], None))
                 at += len(own)
             else:
                 out.append((start, n))
         joined = [_runs(p) if n is None else (p, n.astype(np.int64)) for p, n in out]
         return pa.table(
-            {"group": sent["group"], "start": pa.array([s.tobytes() for s, _ in joined], pa.binary()), "count": pa.array([n.astype(np.uint32).tobytes() for _, n in joined], pa.binary())}
+            {"group": sent["group"], "start": pa.array([s.astype(np.uint32).tobytes() for s, _ in joined], pa.binary()), "count": pa.array([n.astype(np.uint32).tobytes() for _, n in joined], pa.binary())}
         )
 
     def cut(documents: pa.Table, repeated: pa.Table) -> pa.Table:
         documents = documents.sort_by(order)
         data, at = text_bytes(documents["text"].combine_chunks())
         change = np.zeros(len(data) + 1, np.int32)
-        for start, count in zip(_unpacked(repeated["start"], np.int64), _unpacked(repeated["count"], np.uint32), strict=True):
+        for start, count in zip(_unpacked(repeated["start"], np.uint32), _unpacked(repeated["count"], np.uint32), strict=True):
+            start, count = start.astype(np.int64), count.astype(np.int64)
             np.add.at(change, start, 1)
             np.add.at(change, start + count + length - 1, -1)
         gone = np.cumsum(change[:-1]) > 0
@@ -203,7 +216,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
         )
 
     shared = (
-        grouped.groupBy("group").applyInArrow(announce, "bucket long, group long, codes binary")
+        grouped.groupBy("group").applyInArrow(announce, "bucket long, group long, codes binary, several binary")
         .groupBy("bucket").applyInArrow(answer, "group long, codes binary")
     )
     sent = "bucket long, whole binary, start binary, count binary, doc binary, passages binary, group long"

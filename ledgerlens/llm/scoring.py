@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.count_filter import CountFilter, build_part
-from ledgerlens.llm.hashing import mix, slices, word_hashes
+from ledgerlens.llm.hashing import from_six_bytes, mix, six_bytes, slices, word_hashes
 
 #: Closes every text; also what the first word follows.
 END = np.uint64(1)
@@ -44,16 +44,6 @@ def pairs_of(tokens: np.ndarray) -> np.ndarray:
     return mix(np.r_[END, tokens[:-1]][: len(tokens)] * np.uint64(3) + tokens)
 
 
-def _six_bytes(codes: np.ndarray) -> bytes:
-    return (codes >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def _from_six(data: bytes) -> np.ndarray:
-    codes = np.zeros((len(data) // 6, 8), np.uint8)
-    codes[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return codes.view("<u8").ravel()
-
-
 def learn_pairs(texts: DataFrame, parts: int) -> tuple[int, int, CountFilter]:
     """Number of tokens, of distinct ones, and the filter of pair counts of all ``texts`` (``text``)."""
 
@@ -69,7 +59,7 @@ def learn_pairs(texts: DataFrame, parts: int) -> tuple[int, int, CountFilter]:
                 order = np.lexsort((n > 1, part))
                 codes, n, part = codes[order], n[order], part[order]
                 ends = np.searchsorted(part, np.arange(parts + 1))
-                rows = [(first + i, _six_bytes(codes[a:b]), n[a:b][n[a:b] > 1].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if a < b]
+                rows = [(first + i, six_bytes(codes[a:b]), n[a:b][n[a:b] > 1].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if a < b]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["part", "codes", "counts"])
 
@@ -84,7 +74,7 @@ def learn_pairs(texts: DataFrame, parts: int) -> tuple[int, int, CountFilter]:
     def add_up(key: tuple, table: pa.Table) -> pa.Table:
         codes, counts = [], []
         for packed, more in zip(table["codes"].to_pylist(), table["counts"].to_pylist(), strict=True):
-            codes.append(_from_six(packed))
+            codes.append(from_six_bytes(packed))
             n = np.frombuffer(more, np.uint32).astype(np.int64)
             counts.append(np.r_[np.ones(len(codes[-1]) - len(n), np.int64), n])
         distinct, at = np.unique(np.concatenate(codes), return_inverse=True)
