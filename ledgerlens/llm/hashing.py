@@ -65,11 +65,11 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         first = last
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word, A-Z lower-cased, and the number of words before each row and after the last."""
+def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each word's hash, A-Z lower-cased, first byte and byte after the last; then the number of words before each row and in all."""
     n = len(data)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2, np.zeros(len(at), np.int64)
     inside = np.r_[False, ~WHITE[data], False]
     first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     cuts = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < n)]
@@ -79,7 +79,13 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     up, down = powers(n)
     total = np.cumsum(letter_codes()[data] * up)
     before = np.where(start > 0, total[start - 1], np.uint64(0))
-    return mix((total[end] - before) * down[start]), np.searchsorted(start, at)
+    return mix((total[end] - before) * down[start]), start, end + 1, np.searchsorted(start, at)
+
+
+def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, and the number of words before each row and in all."""
+    code, _, _, ends = word_spans(data, at)
+    return code, ends
 
 
 @functools.cache

@@ -36,16 +36,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
-        end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                ids = [x + end for x in encoder.encode(part.column("text").to_pylist())]
-                counts = pa.array([len(x) // encoder.dtype.itemsize for x in ids], pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row_id"), part.column("doc_id"), part.column("source"), counts, pa.array(ids, pa.binary())],
-                    names=["row_id", "doc_id", "source", "n_tokens", "ids"],
-                )
+            ids = encoder.encode(batch.column("text"), end_id)
+            counts = pa.array([len(x) // encoder.dtype.itemsize for x in ids], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row_id"), batch.column("doc_id"), batch.column("source"), counts, pa.array(ids, pa.binary())],
+                names=["row_id", "doc_id", "source", "n_tokens", "ids"],
+            )
 
     source = F.col("source").cast("string") if "source" in docs.columns else F.lit(None).cast("string")
     rows = docs.select(
