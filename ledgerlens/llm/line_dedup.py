@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.store import stored
 from ledgerlens.llm.text import lower_ascii, strip_spaces
 
 MIN_CHARS = 40
@@ -33,10 +34,10 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     * Repeated rows of one id count as documents of their own and share their fate.
     * A row with a null id keeps all lines and is not counted.
     """
-    lines = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
+    lines = stored(docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         "doc_id",
         F.explode(F.array_distinct(F.transform(F.split("text", "\n"), lambda x: _key(x, min_chars)))).alias("line"),
-    ).where(F.col("line").isNotNull())
+    ).where(F.col("line").isNotNull()))
     common = (
         lines.groupBy("line")
         .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
