@@ -173,9 +173,9 @@ def transfer_matrix(vocabulary: Vocabulary, data: np.ndarray, size: int) -> np.n
         else:
             matrix[i, beyond] = np.where(size + beyond >= i, score[size + beyond], WORST)
     if len(free):
-        score, _ = best_paths(vocabulary, data, np.array([head]), np.array([tail]))
-        leave, _ = best_paths(vocabulary, data, np.array([tail]), np.array([len(data)]))
-        matrix[:, beyond] = np.maximum(enter[:, None] + score[tail] + leave[size + beyond][None, :], WORST)
+        between, _ = encode_bytes(vocabulary, data[head:tail], np.array([0, tail - head]))
+        leave, _ = best_paths(vocabulary, data[tail:], np.array([0]), np.array([len(data) - tail]))
+        matrix[:, beyond] = np.maximum(enter[:, None] + vocabulary.score[between].sum() + leave[size - tail + beyond], WORST)
     return matrix
 
 
