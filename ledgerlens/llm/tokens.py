@@ -13,7 +13,7 @@ from ledgerlens.llm.hashing import slices, spread, word_spans
 #: Distinct words that a worker remembers before it starts afresh.
 MAX_WORDS = 1_000_000
 #: Text encoded at a time; words that repeat in it are looked up once.
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 21
 
 
 class WordEncoder:
