@@ -20,7 +20,7 @@ from ledgerlens.operators import users as user_ops
 from ledgerlens.plans import checks, publish, reports
 from ledgerlens.rules import DEFAULT_RULES as R
 from ledgerlens.session import work_root
-from ledgerlens.sources import loaders
+from ledgerlens.sources import loaders, store
 from ledgerlens.sources.tables import ShopTables, read_shop_tables, read_table, table_path
 from ledgerlens.streaming import streams
 
@@ -363,25 +363,37 @@ def load_courier_actions(spark: SparkSession, folder: str) -> DataFrame:
 # tag changes whenever the streaming plans change shape, as old checkpoints cannot resume them.
 STREAM_LAYOUT = "streams-v2"
 
+
+def _stream_folder(spark: SparkSession, purpose: str, folder: str, *names: str) -> str:
+    """The state folder of a stream over the tables ``names``.
+
+    Files added to a table's folder continue the stream.  A table that is a single
+    file can only change by being replaced, which starts a fresh state.
+    """
+    files = [p for p in (table_path(folder, n) for n in names) if store.is_file(spark, p)]
+    state = _state_folder(spark, f"{STREAM_LAYOUT}/{purpose}", folder)
+    return f"{state}-{store.files_digest(spark, *files)}" if files else state
+
+
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_daily_revenue(
         spark,
         table_path(folder, "shop_orders"),
         table_path(folder, "user_actions"),
         read_table(spark, folder, "products"),
-        _state_folder(spark, f"{STREAM_LAYOUT}/daily_revenue", folder),
+        _stream_folder(spark, "daily_revenue", folder, "shop_orders", "user_actions"),
     )
 
 
 def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_daily_active_users(
-        spark, table_path(folder, "user_actions"), _state_folder(spark, f"{STREAM_LAYOUT}/daily_active_users", folder)
+        spark, table_path(folder, "user_actions"), _stream_folder(spark, "daily_active_users", folder, "user_actions")
     )
 
 
 def stream_new_users(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_new_users(
-        spark, table_path(folder, "user_actions"), _state_folder(spark, f"{STREAM_LAYOUT}/new_users", folder)
+        spark, table_path(folder, "user_actions"), _stream_folder(spark, "new_users", folder, "user_actions")
     )
 
 
@@ -390,7 +402,7 @@ def stream_courier_daily_costs(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         table_path(folder, "courier_actions"),
         read_table(spark, folder, "tariffs"),
-        _state_folder(spark, f"{STREAM_LAYOUT}/courier_daily_costs", folder),
+        _stream_folder(spark, "courier_daily_costs", folder, "courier_actions"),
         R,
     )
 
@@ -405,7 +417,7 @@ def stream_daily_gross_profit(spark: SparkSession, folder: str) -> DataFrame:
         t.products,
         t.vat_rates,
         t.tariffs,
-        _state_folder(spark, f"{STREAM_LAYOUT}/daily_gross_profit", folder),
+        _stream_folder(spark, "daily_gross_profit", folder, "shop_orders", "user_actions", "courier_actions"),
         R,
     )
 

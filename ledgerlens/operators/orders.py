@@ -47,16 +47,18 @@ def cancelled_orders(user_actions: DataFrame) -> DataFrame:
     )
 
 
-def distinct_orders(shop_orders: DataFrame) -> DataFrame:
+def distinct_orders(shop_orders: DataFrame, *columns: str) -> DataFrame:
     """One row per order_id; re-sent copies are identical, so any copy is the order.
 
-    Copies are equal in every column, so a hash ``distinct`` on the whole row
-    collapses them.  Partitioning by ``order_id`` first satisfies that
+    ``columns`` names the columns wanted beside ``order_id`` (default: all); a job
+    that only counts orders thus neither reads nor shuffles baskets.  Copies are
+    equal in every column, so a hash ``distinct`` on these collapses them.  Partitioning by ``order_id`` first satisfies that
     aggregate's distribution and the later anti join on ``order_id`` with one
     shuffle, and keeps a hash aggregate (taking the first basket per key would
     need a sort aggregate, as arrays are not hash-aggregation buffers).
     """
-    return shop_orders.where(F.col("order_id").isNotNull()).repartition("order_id").distinct()
+    wanted = shop_orders.select("order_id", *columns) if columns else shop_orders
+    return wanted.where(F.col("order_id").isNotNull()).repartition("order_id").distinct()
 
 
 def exclude_cancelled(df: DataFrame, user_actions: DataFrame) -> DataFrame:
@@ -64,11 +66,11 @@ def exclude_cancelled(df: DataFrame, user_actions: DataFrame) -> DataFrame:
     return df.join(cancelled_order_ids(user_actions), "order_id", "left_anti")
 
 
-def kept_orders(shop_orders: DataFrame, user_actions: DataFrame) -> DataFrame:
-    """order_id, creation_time, product_ids of every never-cancelled order, once each."""
-    return exclude_cancelled(distinct_orders(shop_orders), user_actions).select(
-        "order_id", "creation_time", "product_ids"
-    )
+def kept_orders(
+    shop_orders: DataFrame, user_actions: DataFrame, columns: tuple[str, ...] = ("creation_time", "product_ids")
+) -> DataFrame:
+    """order_id and ``columns`` of every never-cancelled order, once each."""
+    return exclude_cancelled(distinct_orders(shop_orders, *columns), user_actions).select("order_id", *columns)
 
 
 def explode_units(orders: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def order_values(shop_orders: DataFrame, products: DataFrame) -> DataFrame:
 def daily_order_count(shop_orders: DataFrame, user_actions: DataFrame) -> DataFrame:
     """date, number_of_orders: distinct kept orders per creation date, empty baskets included."""
     return (
-        kept_orders(shop_orders, user_actions)
+        kept_orders(shop_orders, user_actions, ("creation_time",))
         .groupBy(day("creation_time").alias("date"))
         .agg(F.count("order_id").alias("number_of_orders"))
     )
@@ -158,7 +160,7 @@ def cancellation_rate_daily(shop_orders: DataFrame, user_actions: DataFrame) ->
     """date, orders, cancelled, cancel_rate per creation date."""
     flags = cancelled_order_ids(user_actions).withColumn("is_cancelled", F.lit(1))
     per_day = (
-        distinct_orders(shop_orders)
+        distinct_orders(shop_orders, "creation_time")
         .select("order_id", day("creation_time").alias("date"))
         .join(flags, "order_id", "left")
         .groupBy("date")
@@ -171,17 +173,19 @@ def cancellation_rate_daily(shop_orders: DataFrame, user_actions: DataFrame) ->
 
 
 def unknown_product_items(shop_orders: DataFrame, products: DataFrame) -> DataFrame:
-    """product_id, units, orders for ids ordered but missing from the catalogue."""
-    per_order = (
-        order_items(shop_orders)
-        .join(products.select("product_id"), "product_id", "left_anti")
-        .groupBy("product_id", "order_id")
-        .agg(F.count(F.lit(1)).alias("units"))
-    )
-    return per_order.groupBy("product_id").agg(
+    """product_id, units, orders for ids ordered but missing from the catalogue.
+
+    Units are counted before the catalogue is consulted, so the join sees one row
+    per product however often it is ordered.
+    """
+    per_order = order_items(shop_orders).groupBy("product_id", "order_id").agg(F.count(F.lit(1)).alias("units"))
+    per_product = per_order.groupBy("product_id").agg(
         F.sum("units").cast("long").alias("units"),
         F.count("order_id").alias("orders"),
     )
+    # An anti join would be moved below the counts and meet every unit.
+    known = products.select(F.col("product_id").alias("known_id"))
+    return per_product.join(known, F.col("product_id") == F.col("known_id"), "left").where("known_id is null").drop("known_id")
 
 
 def _orphans(actions: DataFrame, order_ids: DataFrame, source: str) -> DataFrame:
@@ -217,7 +221,7 @@ def late_cancellations(
     """Orders whose first cancellation falls on a later date than their creation."""
     late = (
         cancelled_orders(user_actions)
-        .join(distinct_orders(shop_orders).select("order_id", "creation_time"), "order_id")
+        .join(distinct_orders(shop_orders, "creation_time"), "order_id")
         .select(
             "order_id",
             day("creation_time").alias("creation_date"),
@@ -236,7 +240,7 @@ def late_cancellations(
         .withColumn("delivered", F.lit(True))
     )
     return (
-        late.join(order_values(shop_orders, products), "order_id", "left")
+        late.join(order_values(shop_orders.join(late.select("order_id"), "order_id", "left_semi"), products), "order_id", "left")
         .join(delivered_before, "order_id", "left")
         .select(
             "order_id",
@@ -278,7 +282,7 @@ def order_value_quantiles(
     at most n / accuracy), so no date's values are ever gathered in one place.
     """
     values = (
-        kept_orders(shop_orders, user_actions)
+        kept_orders(shop_orders, user_actions, ("creation_time",))
         .select("order_id", day("creation_time").alias("date"))
         .join(order_values(shop_orders, products), "order_id")
         .where(F.col("order_value").isNotNull())

@@ -59,7 +59,7 @@ def paying_pairs(shop_orders: DataFrame, user_actions: DataFrame, since: dt.date
     order without actions has none.  ``since`` limits creation dates only; the
     cancellation test stays unlimited.
     """
-    orders = kept_orders(shop_orders, user_actions).select(
+    orders = kept_orders(shop_orders, user_actions, ("creation_time",)).select(
         "order_id", day("creation_time").alias("date")
     ).where(_on_or_after(F.col("date"), since))
     actions = user_actions.where(F.col("order_id").isNotNull()).select("order_id", "user_id")
@@ -227,10 +227,14 @@ def top_users_by_revenue(
     )
 
 
+#: Parts that the orders of one user are dealt out over where they meet the user's first order.
+ORDER_PARTS = 16
+
+
 def user_order_times(shop_orders: DataFrame, user_actions: DataFrame) -> DataFrame:
     """user_id, order_id, ordered_at: each kept order once per user whose actions name it."""
     owners = user_actions.where(F.col("order_id").isNotNull()).select("user_id", "order_id").distinct()
-    orders = kept_orders(shop_orders, user_actions).select("order_id", F.col("creation_time").alias("ordered_at"))
+    orders = kept_orders(shop_orders, user_actions, ("creation_time",)).withColumnRenamed("creation_time", "ordered_at")
     return owners.join(orders, "order_id")
 
 
@@ -242,15 +246,17 @@ def repeat_purchase_rate(shop_orders: DataFrame, user_actions: DataFrame) -> Dat
     time; two orders at the first time count as first and second) was created
     at most N days after their first.  Shares are percentages of ``buyers``.
 
-    The second order comes from two hash aggregates around one join on
-    ``user_id``, not from a per-user window: a window would sort a hot account's
-    orders in one task, while here the aggregates merge map-side and adaptive
-    execution splits a skewed join partition.
+    The second order comes from two hash aggregates around one join, not from a
+    per-user window, which would sort a hot account's orders in one task.  The join
+    deals each user's orders out over ``ORDER_PARTS`` parts, and both aggregates
+    combine rows before they are shuffled.
     """
     uo = user_order_times(shop_orders, user_actions)
     firsts = uo.groupBy("user_id").agg(F.min("ordered_at").alias("first_at"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(ORDER_PARTS - 1))).alias("part")
     seconds = (
-        uo.join(firsts, "user_id")
+        uo.withColumn("part", F.pmod(F.hash("order_id"), F.lit(ORDER_PARTS)))
+        .join(firsts.select("user_id", "first_at", parts), ["user_id", "part"])
         .groupBy("user_id", "first_at")
         .agg(
             F.count(F.when(F.col("ordered_at") == F.col("first_at"), 1)).alias("at_first"),

@@ -8,12 +8,14 @@ the new complete version, never a mix, and a job stopped part-way leaves only
 an uncommitted folder that the next run ignores.  Nothing is ever deleted:
 superseded versions stay for rollback until an operator removes them.
 
-File system access goes through Hadoop's FileSystem API, so the same code
-works on local disks, HDFS and object stores.
+File system access goes through Hadoop's FileSystem API.  The pointer is replaced
+atomically where a rename is atomic: on local disks and HDFS.  On object stores a
+rename is often a copy, and a reader may briefly find no pointer.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.isFile(jpath))
 
 
+def files_digest(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and modification times of all files under ``paths``."""
+    found = []
+    for path in paths:
+        fs, jpath, _ = _fs(spark, path)
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Atomically replace a small text file (temporary file, then rename)."""
     fs, jpath, jvm = _fs(spark, path)
@@ -54,8 +68,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
             jpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
         )
         fc.rename(tmp, jpath, overwrite)
-    else:
-        fs.rename(tmp, jpath)
+    elif not fs.rename(tmp, jpath):
+        raise OSError(f"could not rename {tmp} to {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -14,11 +14,9 @@ stop part-way leaves the previous state intact; merging a batch whose number is
 not above the committed one is a no-op, which makes replays idempotent and
 lets a restarted run resume after the last merged batch.
 
-Every batch reads all log folders, so once a log has more than
-``compact_after`` folders the batch rewrites its union as one folder and the
-manifest names only that one from then on.  Compaction is part of the same
-manifest swap, so it is as atomic as the merge itself; the replaced folders
-are left in place for the operator to remove.
+Every batch reads all log folders.  :func:`compact_logs`, to be run from time to
+time between merges, rewrites each log as one folder with the same manifest swap;
+the replaced folders are left in place for the operator to remove.
 """
 
 from __future__ import annotations
@@ -62,29 +60,20 @@ def _read_all(spark: SparkSession, target: str, folders: list[str], schema: str)
     return reduce(DataFrame.unionByName, frames, empty)
 
 
-COMPACT_AFTER = 16
-
-
-def _compacted(
-    spark: SparkSession,
-    target: str,
-    folders: list[str],
-    schema: str,
-    name: str,
-    batch_no: int,
-    compact_after: int,
-    partition_by: list[str] | None = None,
-) -> list[str]:
-    """The log's folders, rewritten as one folder once there are more than ``compact_after``."""
-    if len(folders) <= compact_after:
-        return folders
-    return [_write(_read_all(spark, target, folders, schema), target, name, batch_no, partition_by)]
-
-
 def _commit(spark: SparkSession, target: str, manifest: dict) -> None:
     store.write_text(spark, f"{target.rstrip('/')}/{store.POINTER}", json.dumps(manifest, sort_keys=True))
 
 
+def compact_logs(spark: SparkSession, target: str) -> None:
+    """Rewrite each log of a merge target as one folder; the stored table stays as it is."""
+    m = read_manifest(spark, target)
+    logs = {"orders": (ORDERS_LOG, ["date"]), "cancels": (CANCELS_LOG, None), "pairs": (PAIRS_LOG, None)}
+    for name, (schema, partition_by) in logs.items():
+        if len(m.get(name, [])) > 1:
+            m[name] = [_write(_read_all(spark, target, m[name], schema), target, name, m["batch"], partition_by)]
+    _commit(spark, target, m)
+
+
 def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
     m = read_manifest(spark, target)
     if "daily" not in m:
@@ -99,7 +88,6 @@ def merge_daily_revenue(
     orders: DataFrame,
     user_actions: DataFrame,
     products: DataFrame,
-    compact_after: int = COMPACT_AFTER,
 ) -> bool:
     """Merge batch ``batch_no`` (1, 2, ...) into the stored daily revenue; False if already merged."""
     m = read_manifest(spark, target)
@@ -109,11 +97,12 @@ def merge_daily_revenue(
     known_cancels = _read_all(spark, target, m.get("cancels", []), CANCELS_LOG)
 
     fresh = distinct_orders(orders).join(known_orders.select("order_id"), "order_id", "left_anti")
+    units = F.coalesce(F.size("product_ids"), F.lit(0)).cast("long").alias("units")
     new_orders = (
-        fresh.select("order_id", day("creation_time").alias("date"), F.explode_outer("product_ids").alias("product_id"))
+        fresh.select("order_id", day("creation_time").alias("date"), units, F.explode_outer("product_ids").alias("product_id"))
         .join(products.select("product_id", "price"), "product_id", "left")
-        .groupBy("order_id", "date")
-        .agg(F.count("product_id").alias("units"), F.sum("price").cast(MONEY).alias("order_value"))
+        .groupBy("order_id", "date", "units")
+        .agg(F.sum("price").cast(MONEY).alias("order_value"))
     )
     new_cancels = cancelled_order_ids(user_actions).join(known_cancels, "order_id", "left_anti")
 
@@ -139,9 +128,7 @@ def merge_daily_revenue(
         .select("date", "revenue")
     )
     daily = read_daily_revenue(spark, target).join(touched, "date", "left_anti").unionByName(recomputed)
-    m2["daily"] = _write(daily.coalesce(1), target, "daily", batch_no)
-    m2["orders"] = _compacted(spark, target, m2["orders"], ORDERS_LOG, "orders", batch_no, compact_after, ["date"])
-    m2["cancels"] = _compacted(spark, target, m2["cancels"], CANCELS_LOG, "cancels", batch_no, compact_after)
+    m2["daily"] = _write(daily.repartition(1), target, "daily", batch_no)
     _commit(spark, target, m2)
     return True
 
@@ -153,9 +140,7 @@ def read_user_first_activity(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(USERS).parquet(f"{target.rstrip('/')}/{m['users']}")
 
 
-def merge_user_first_activity(
-    spark: SparkSession, target: str, batch_no: int, user_actions: DataFrame, compact_after: int = COMPACT_AFTER
-) -> bool:
+def merge_user_first_activity(spark: SparkSession, target: str, batch_no: int, user_actions: DataFrame) -> bool:
     """Merge batch ``batch_no`` of user events into the stored per-user first days."""
     m = read_manifest(spark, target)
     if batch_no <= m["batch"]:
@@ -186,7 +171,5 @@ def merge_user_first_activity(
     )
     users = read_user_first_activity(spark, target).join(touched, "user_id", "left_anti").unionByName(recomputed)
     m2["users"] = _write(users, target, "users", batch_no)
-    m2["pairs"] = _compacted(spark, target, m2["pairs"], PAIRS_LOG, "pairs", batch_no, compact_after)
-    m2["cancels"] = _compacted(spark, target, m2["cancels"], CANCELS_LOG, "cancels", batch_no, compact_after)
     _commit(spark, target, m2)
     return True

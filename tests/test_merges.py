@@ -23,9 +23,8 @@ def batches(data, n):
     return [data[i * size:(i + 1) * size] for i in range(n)]
 
 
-# 16 never compacts these few batches; 1 rewrites every log into one folder each batch.
-@pytest.mark.parametrize("compact_after", [16, 1])
-def test_merge_daily_revenue(spark, scratch, compact_after):
+@pytest.mark.parametrize("compact", [False, True])
+def test_merge_daily_revenue(spark, scratch, compact):
     shop, users, couriers = rows()
     # A re-sent copy and a late cancellation arrive in the last batch.
     shop = shop + [shop[1]]
@@ -36,25 +35,29 @@ def test_merge_daily_revenue(spark, scratch, compact_after):
     for i, (o, u) in enumerate(parts, start=1):
         od = spark.createDataFrame(o, SCHEMAS["shop_orders"])
         ud = spark.createDataFrame(u, SCHEMAS["user_actions"])
-        assert merge.merge_daily_revenue(spark, target, i, od, ud, t.products, compact_after)
+        assert merge.merge_daily_revenue(spark, target, i, od, ud, t.products)
+        if compact:
+            merge.compact_logs(spark, target)
         if i == 2:
             # Replaying a merged batch is a no-op.
-            assert not merge.merge_daily_revenue(spark, target, 2, od, ud, t.products, compact_after)
+            assert not merge.merge_daily_revenue(spark, target, 2, od, ud, t.products)
     m = merge.read_manifest(spark, target)
-    assert len(m["orders"]) == (1 if compact_after == 1 else 3) and len(m["cancels"]) == len(m["orders"])
+    assert len(m["orders"]) == (1 if compact else 3) and len(m["cancels"]) == len(m["orders"])
     assert bag(merge.read_daily_revenue(spark, target)) == bag(reports.daily_revenue(t).select("date", "revenue"))
 
 
-@pytest.mark.parametrize("compact_after", [16, 1])
-def test_merge_user_first_activity(spark, scratch, compact_after):
+@pytest.mark.parametrize("compact", [False, True])
+def test_merge_user_first_activity(spark, scratch, compact):
     shop, users, couriers = rows()
     users = users + [(1, 101, "cancel_order", dt.datetime(2022, 9, 5, 8, 0)),
                      (6, None, "create_order", dt.datetime(2022, 9, 6, 8, 0))]
     target = f"{scratch}/users"
     for i, u in enumerate(batches(users, 4), start=1):
-        merge.merge_user_first_activity(spark, target, i, spark.createDataFrame(u, SCHEMAS["user_actions"]), compact_after)
+        merge.merge_user_first_activity(spark, target, i, spark.createDataFrame(u, SCHEMAS["user_actions"]))
+        if compact:
+            merge.compact_logs(spark, target)
     m = merge.read_manifest(spark, target)
-    assert len(m["pairs"]) == (1 if compact_after == 1 else 4)
+    assert len(m["pairs"]) == (1 if compact else 4)
     ua = spark.createDataFrame(users, SCHEMAS["user_actions"])
     expected = user_ops.first_activity(ua).join(user_ops.first_paid_activity(ua), "user_id", "left")
     assert bag(merge.read_user_first_activity(spark, target)) == bag(expected)

@@ -38,3 +38,15 @@ def test_cancellation_uses_plain_anti_join(spark, folder):
     text = plan_text(jobs.daily_revenue(spark, folder))
     assert "LeftAnti" in text
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_order_count", "cancellation_rate_daily", "daily_paying_activity", "repeat_purchase_rate"]
+)
+def test_counting_orders_reads_no_baskets(spark, folder, name):
+    assert "product_ids" not in plan_text(getattr(jobs, name)(spark, folder))
+
+
+def test_unknown_products_are_counted_before_the_catalogue_is_joined(spark, folder):
+    text = plan_text(jobs.unknown_product_items(spark, folder))
+    assert text.index("LeftOuter") < text.index("HashAggregate") and "LeftAnti" not in text
