@@ -5,11 +5,15 @@ committed batch number and the data folders that make up the state:
 
 * append-only logs, one fresh folder per batch (orders seen, cancellations,
   user/order first dates), partitioned by date where a date drives lookups;
-* the published table itself (daily revenue or per-user first days).
+* the published table itself (daily revenue or per-user first days), and for
+  revenue the sums per date that it is made from.
 
-A batch recomputes only what it touches: dates of new orders and of orders
-newly cancelled, or users with new events or newly cancelled orders.  All
-folders of a batch are written first and the manifest is swapped last, so a
+A batch is applied as changes to the stored figures.  New orders add to their
+date and newly cancelled ones are taken off theirs; a user's first day is the
+earlier of the stored and the new one.  The logs are read to look up order ids,
+and a user's history only if the order behind their first paid day is cancelled.
+
+All folders of a batch are written first and the manifest is swapped last, so a
 stop part-way leaves the previous state intact; merging a batch whose number is
 not above the committed one is a no-op, which makes replays idempotent and
 lets a restarted run resume after the last merged batch.
@@ -35,6 +39,7 @@ from ledgerlens.sources import store
 ORDERS_LOG = "order_id long, date date, units long, order_value decimal(38,2)"
 CANCELS_LOG = "order_id long"
 DAILY = "date date, revenue decimal(38,2)"
+DAILY_SUMS = "date date, units long, priced_orders long, revenue decimal(38,2)"
 PAIRS_LOG = "user_id long, order_id long, first_date date"
 USERS = "user_id long, first_date date, first_paid_date date"
 
@@ -81,6 +86,14 @@ def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(DAILY).parquet(f"{target.rstrip('/')}/{m['daily']}")
 
 
+def _daily_sums(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("date").agg(
+        F.sum("units").alias("units"),
+        F.count("order_value").alias("priced_orders"),
+        F.sum("order_value").cast(MONEY).alias("revenue"),
+    )
+
+
 def merge_daily_revenue(
     spark: SparkSession,
     target: str,
@@ -109,25 +122,30 @@ def merge_daily_revenue(
     m2 = dict(m, batch=batch_no)
     m2["orders"] = m.get("orders", []) + [_write(new_orders, target, "orders", batch_no, ["date"])]
     m2["cancels"] = m.get("cancels", []) + [_write(new_cancels, target, "cancels", batch_no)]
-    all_orders = _read_all(spark, target, m2["orders"], ORDERS_LOG)
     all_cancels = _read_all(spark, target, m2["cancels"], CANCELS_LOG)
     batch_cancels = _read_all(spark, target, m2["cancels"][-1:], CANCELS_LOG)
     batch_orders = _read_all(spark, target, m2["orders"][-1:], ORDERS_LOG)
 
-    touched = (
-        batch_orders.select("date")
-        .unionByName(all_orders.join(batch_cancels, "order_id", "left_semi").select("date"))
-        .distinct()
+    if "sums" in m:
+        sums = _read_all(spark, target, [m["sums"]], DAILY_SUMS)
+    else:
+        sums = _daily_sums(known_orders.join(known_cancels, "order_id", "left_anti"))
+    added = _daily_sums(batch_orders.join(all_cancels, "order_id", "left_anti"))
+    removed = _daily_sums(known_orders.join(batch_cancels, "order_id", "left_semi")).select(
+        "date", *[(-F.col(c)).alias(c) for c in ("units", "priced_orders", "revenue")]
     )
-    recomputed = (
-        all_orders.join(touched, "date", "left_semi")
-        .join(all_cancels, "order_id", "left_anti")
+    changed = (
+        sums.unionByName(added)
+        .unionByName(removed)
         .groupBy("date")
-        .agg(F.sum("units").alias("units"), F.sum("order_value").cast(MONEY).alias("revenue"))
+        .agg(*[F.sum(c).alias(c) for c in ("units", "priced_orders", "revenue")])
         .where(F.col("units") > 0)
-        .select("date", "revenue")
     )
-    daily = read_daily_revenue(spark, target).join(touched, "date", "left_anti").unionByName(recomputed)
+    m2["sums"] = _write(changed.repartition(1), target, "sums", batch_no)
+    # Without any priced order the revenue is unknown, not zero.
+    daily = _read_all(spark, target, [m2["sums"]], DAILY_SUMS).select(
+        "date", F.when(F.col("priced_orders") > 0, F.col("revenue")).alias("revenue")
+    )
     m2["daily"] = _write(daily.repartition(1), target, "daily", batch_no)
     _commit(spark, target, m2)
     return True
@@ -152,24 +170,37 @@ def merge_user_first_activity(spark: SparkSession, target: str, batch_no: int, u
     m2 = dict(m, batch=batch_no)
     m2["pairs"] = m.get("pairs", []) + [_write(pairs, target, "pairs", batch_no)]
     m2["cancels"] = m.get("cancels", []) + [_write(new_cancels, target, "cancels", batch_no)]
-    all_pairs = _read_all(spark, target, m2["pairs"], PAIRS_LOG)
+    known_pairs = _read_all(spark, target, m.get("pairs", []), PAIRS_LOG)
     all_cancels = _read_all(spark, target, m2["cancels"], CANCELS_LOG)
     batch_pairs = _read_all(spark, target, m2["pairs"][-1:], PAIRS_LOG)
     batch_cancels = _read_all(spark, target, m2["cancels"][-1:], CANCELS_LOG)
 
-    touched = (
-        batch_pairs.select("user_id")
-        .unionByName(all_pairs.join(batch_cancels, "order_id", "left_semi").select("user_id"))
+    known_users = read_user_first_activity(spark, target)
+    # Users whose first paid day may have rested on an order that is now cancelled.
+    reopened = (
+        known_pairs.join(batch_cancels, "order_id", "left_semi")
+        .select("user_id", F.col("first_date").alias("first_paid_date"))
         .distinct()
+        .join(known_users.select("user_id", "first_paid_date"), ["user_id", "first_paid_date"])
+        .select("user_id", F.lit(True).alias("reopened"))
+    )
+    stored = known_users.join(reopened, "user_id", "left").select(
+        "user_id", "first_date", F.when(F.col("reopened").isNull(), F.col("first_paid_date")).alias("first_paid_date")
+    )
+    seen = batch_pairs.select("user_id", "first_date", F.lit(None).cast("date").alias("first_paid_date"))
+    paid = (
+        known_pairs.join(reopened, "user_id", "left_semi")
+        .unionByName(batch_pairs)
+        .where(F.col("order_id").isNotNull())
+        .join(all_cancels, "order_id", "left_anti")
+        .select("user_id", "first_date", F.col("first_date").alias("first_paid_date"))
     )
-    mine = all_pairs.join(touched, "user_id", "left_semi")
-    paid = mine.where(F.col("order_id").isNotNull()).join(all_cancels, "order_id", "left_anti")
-    recomputed = (
-        mine.groupBy("user_id")
-        .agg(F.min("first_date").alias("first_date"))
-        .join(paid.groupBy("user_id").agg(F.min("first_date").alias("first_paid_date")), "user_id", "left")
+    users = (
+        stored.unionByName(seen)
+        .unionByName(paid)
+        .groupBy("user_id")
+        .agg(F.min("first_date").alias("first_date"), F.min("first_paid_date").alias("first_paid_date"))
     )
-    users = read_user_first_activity(spark, target).join(touched, "user_id", "left_anti").unionByName(recomputed)
     m2["users"] = _write(users, target, "users", batch_no)
     _commit(spark, target, m2)
     return True

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import checks, publish
 from ledgerlens.rules import DEFAULT_RULES as R
@@ -62,9 +63,34 @@ def test_consistency_checks_pass_and_fail(spark):
     assert all(r["passed"] for r in checks.consistency_checks(broken, R).collect())
 
 
-def test_failed_check_stops_the_run(spark, monkeypatch):
+@pytest.mark.parametrize("figure, column, check", [
+    ("new_user_share", "revenue", "revenue_r5_equals_r1"),
+    ("gross_profit", "revenue", "revenue_r7_equals_r1"),
+    ("product_share", "revenue", "products_total_equals_r1"),
+    ("cost_parts", "costs", "costs_equal_breakdown"),
+    ("tax_by_rate", "tax", "tax_by_rate_sums"),
+])
+def test_figures_that_disagree_fail_their_check_and_stop_the_run(spark, monkeypatch, figure, column, check):
     t = shop_tables(spark)
-    failing = spark.createDataFrame([("made_up_check", False, "forced")], "check_name string, passed boolean, detail string")
-    monkeypatch.setattr(checks, "consistency_checks", lambda *_: failing)
-    with pytest.raises(checks.ConsistencyError):
+    figures = checks.report_figures(t, R)
+    figures[figure] = figures[figure].withColumn(column, F.col(column) + F.lit(Decimal("0.01")))
+    assert [r["check_name"] for r in checks.compare_figures(figures).collect() if not r["passed"]] == [check]
+    monkeypatch.setattr(checks, "report_figures", lambda *_: figures)
+    with pytest.raises(checks.ConsistencyError, match=check):
         checks.run_consistency_checks(spark, t, R)
+
+
+def test_a_date_missing_on_one_side_fails_the_check(spark):
+    figures = checks.report_figures(shop_tables(spark), R)
+    figures["cost_parts"] = figures["cost_parts"].where(F.col("date") > dt.date(2022, 9, 1))
+    assert [r["check_name"] for r in checks.compare_figures(figures).collect() if not r["passed"]] == ["costs_equal_breakdown"]
+
+
+def test_courier_loader_keeps_repeats_and_quarantines_nulls(spark, scratch):
+    t0 = dt.datetime(2022, 9, 1, 10, 0)
+    good = [(7, 10, "accept_order", t0), (7, 10, "accept_order", t0), (8, 10, " deliver_order", t0)]
+    bad = [(None, 10, "accept_order", t0), (7, None, "accept_order", t0), (7, 11, "deliver_order", None)]
+    spark.createDataFrame(good + bad, SCHEMAS["courier_actions"]).write.parquet(f"{scratch}/raw")
+    result = loaders.load_courier_actions(spark, f"{scratch}/raw", f"{scratch}/out")
+    assert sorted(tuple(r) for r in result.clean.collect()) == sorted(good)
+    assert sorted(r["reason"] for r in result.quarantine.collect()) == ["null courier_id", "null order_id", "null time"]

@@ -61,3 +61,32 @@ def test_merge_user_first_activity(spark, scratch, compact):
     ua = spark.createDataFrame(users, SCHEMAS["user_actions"])
     expected = user_ops.first_activity(ua).join(user_ops.first_paid_activity(ua), "user_id", "left")
     assert bag(merge.read_user_first_activity(spark, target)) == bag(expected)
+
+
+def test_cancelling_the_first_paid_order_moves_only_that_day(spark, scratch):
+    day = lambda n: dt.datetime(2022, 9, n, 9, 0)
+    steps = [
+        ([(1, 10, "create_order", day(2)), (1, 11, "create_order", day(4)), (2, 20, "create_order", day(3))],
+         {(1, dt.date(2022, 9, 2), dt.date(2022, 9, 2)), (2, dt.date(2022, 9, 3), dt.date(2022, 9, 3))}),
+        ([(1, 10, "cancel_order", day(5)), (2, 20, "cancel_order", day(5))],
+         {(1, dt.date(2022, 9, 2), dt.date(2022, 9, 4)), (2, dt.date(2022, 9, 3), None)}),
+        # An older event arrives late.
+        ([(2, 21, "create_order", day(1))],
+         {(1, dt.date(2022, 9, 2), dt.date(2022, 9, 4)), (2, dt.date(2022, 9, 1), dt.date(2022, 9, 1))}),
+    ]
+    for i, (events, expected) in enumerate(steps, start=1):
+        merge.merge_user_first_activity(spark, f"{scratch}/u", i, spark.createDataFrame(events, SCHEMAS["user_actions"]))
+        assert bag(merge.read_user_first_activity(spark, f"{scratch}/u")) == collections.Counter(expected)
+
+
+def test_a_date_loses_its_row_with_its_last_order(spark, scratch):
+    t = shop_tables(spark)
+    product = t.products.where("price > 0").first()
+    order = [(900, dt.datetime(2022, 9, 9, 9, 0), [product["product_id"]] * 2)]
+    orders = spark.createDataFrame(order, SCHEMAS["shop_orders"])
+    cancel = [(1, 900, "cancel_order", dt.datetime(2022, 9, 12, 9, 0))]
+    events = spark.createDataFrame(cancel, SCHEMAS["user_actions"])
+    merge.merge_daily_revenue(spark, f"{scratch}/d", 1, orders, events.limit(0), t.products)
+    assert [tuple(r) for r in merge.read_daily_revenue(spark, f"{scratch}/d").collect()] == [(dt.date(2022, 9, 9), 2 * product["price"])]
+    merge.merge_daily_revenue(spark, f"{scratch}/d", 2, orders, events, t.products)
+    assert merge.read_daily_revenue(spark, f"{scratch}/d").count() == 0
