@@ -361,7 +361,9 @@ def load_courier_actions(spark: SparkSession, folder: str) -> DataFrame:
 # Streams: each keeps its state (checkpoint and snapshot) under the shared work folder,
 # so running the job again continues from where the previous run stopped.  The layout
 # tag changes whenever the streaming plans change shape, as old checkpoints cannot resume them.
-STREAM_LAYOUT = "streams-v2"
+STREAM_LAYOUT = "streams-v3"
+# Files of each table per micro-batch: a first run works through a long history in steps.
+MAX_FILES = 1000
 
 
 def _stream_folder(spark: SparkSession, purpose: str, folder: str, *names: str) -> str:
@@ -382,18 +384,19 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
         table_path(folder, "user_actions"),
         read_table(spark, folder, "products"),
         _stream_folder(spark, "daily_revenue", folder, "shop_orders", "user_actions"),
+        MAX_FILES,
     )
 
 
 def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_daily_active_users(
-        spark, table_path(folder, "user_actions"), _stream_folder(spark, "daily_active_users", folder, "user_actions")
+        spark, table_path(folder, "user_actions"), _stream_folder(spark, "daily_active_users", folder, "user_actions"), MAX_FILES
     )
 
 
 def stream_new_users(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_new_users(
-        spark, table_path(folder, "user_actions"), _stream_folder(spark, "new_users", folder, "user_actions")
+        spark, table_path(folder, "user_actions"), _stream_folder(spark, "new_users", folder, "user_actions"), MAX_FILES
     )
 
 
@@ -404,6 +407,7 @@ def stream_courier_daily_costs(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "tariffs"),
         _stream_folder(spark, "courier_daily_costs", folder, "courier_actions"),
         R,
+        MAX_FILES,
     )
 
 
@@ -419,6 +423,7 @@ def stream_daily_gross_profit(spark: SparkSession, folder: str) -> DataFrame:
         t.tariffs,
         _stream_folder(spark, "daily_gross_profit", folder, "shop_orders", "user_actions", "courier_actions"),
         R,
+        MAX_FILES,
     )
 
 

@@ -35,9 +35,6 @@ STATE_SCHEMA = StructType([StructField("date", DateType()), StructField("count",
 
 DELTA_FIELDS = [
     "units",
-    "priced",
-    "rev_c",
-    "tax_c",
     "accepted",
     "deliveries",
     "bonus_couriers",
@@ -58,8 +55,9 @@ def event_columns(df: DataFrame) -> DataFrame:
 
 
 def delta_columns(df: DataFrame) -> DataFrame:
-    """Project a frame of per-day changes onto the delta schema (missing figures 0)."""
-    cols = [F.col("date").cast(DateType()).alias("date")]
+    """Project a frame of changes onto date, product_id (NULL unless given) and the figures (missing ones 0)."""
+    product = F.col("product_id") if "product_id" in df.columns else F.lit(None)
+    cols = [F.col("date").cast(DateType()).alias("date"), product.cast(LongType()).alias("product_id")]
     for f in DELTA_FIELDS:
         c = F.coalesce(F.col(f), F.lit(0)) if f in df.columns else F.lit(0)
         cols.append(c.cast(LongType()).alias(f))

@@ -12,11 +12,11 @@ included) and turns them into signed per-day changes ("deltas"):
   handles the courier-day bonus threshold and users' first days.
 
 An idempotent ``foreachBatch`` sink adds each micro-batch's deltas to a
-day-level snapshot table, written as a new version per batch; a batch id at or
+snapshot table per day (and, for units sold, product), written as a new version per batch; a batch id at or
 below the committed one is skipped, so a micro-batch replayed after a failure
 is never counted twice, and the checkpoint makes a restarted query continue
-where it stopped.  Static tables (catalogue, VAT rates, tariffs) are joined to
-the stream as ordinary DataFrames.
+where it stopped.  Prices, VAT rates and tariffs apply when a report is read from
+the snapshot, so a changed price restates every day alike.
 
 With ``trigger(availableNow=True)`` a job processes everything present and
 stops; the same plans run continuously with a processing-time trigger.
@@ -40,7 +40,7 @@ from ledgerlens.sources import store
 from ledgerlens.sources.tables import SCHEMAS
 from ledgerlens.streaming.state import DELTA_FIELDS, delta_columns, event_columns, fold_events
 
-SNAPSHOT_SCHEMA = "date date, " + ", ".join(f"{f} long" for f in DELTA_FIELDS)
+SNAPSHOT_SCHEMA = "date date, product_id long, " + ", ".join(f"{f} long" for f in DELTA_FIELDS)
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -59,8 +59,8 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
 
 # Per-day changes computed with built-in streaming operators
 
-def order_deltas(orders: DataFrame, cancels: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Signed unit, revenue and VAT changes of kept orders by creation day.
+def order_deltas(orders: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Signed unit changes of kept orders by creation day and product.
 
     Re-sent copies are dropped by streaming de-duplication on ``order_id``.
     Every distinct order adds its units once; the inner stream-stream join of
@@ -73,18 +73,7 @@ def order_deltas(orders: DataFrame, cancels: DataFrame, catalogue: DataFrame) ->
     signed = distinct.withColumn("sign", F.lit(1)).unionByName(
         distinct.join(cancels, "order_id").withColumn("sign", F.lit(-1))
     )
-    units = signed.select("sign", "date", F.explode("product_ids").alias("product_id")).join(
-        catalogue, "product_id", "left"
-    )
-    return delta_columns(
-        units.select(
-            "date",
-            F.col("sign").alias("units"),
-            F.when(F.col("price_c").isNotNull(), F.col("sign")).alias("priced"),
-            (F.col("sign") * F.col("price_c")).alias("rev_c"),
-            (F.col("sign") * F.col("tax_c")).alias("tax_c"),
-        )
-    )
+    return delta_columns(signed.select(F.col("sign").alias("units"), "date", F.explode("product_ids").alias("product_id")))
 
 
 def distinct_cancels(user_actions: DataFrame) -> DataFrame:
@@ -122,18 +111,6 @@ def active_user_deltas(user_actions: DataFrame) -> DataFrame:
     )
 
 
-def priced_catalogue(products: DataFrame, vat_rates: DataFrame | None, default_vat: int) -> DataFrame:
-    """product_id, price_c, tax_c (whole cents) for the static join with the order stream."""
-    if vat_rates is None:
-        vat_rates = products.sparkSession.createDataFrame([], SCHEMAS["vat_rates"])
-    cents = product_vat(products, vat_rates, default_vat)
-    return cents.select(
-        "product_id",
-        (F.col("price") * 100).cast("long").alias("price_c"),
-        (F.col("goods_tax") * 100).cast("long").alias("tax_c"),
-    )
-
-
 # Events for the keyed Python fold
 
 def delivery_events(courier_actions: DataFrame) -> DataFrame:
@@ -157,17 +134,15 @@ def _batch_of(version: str | None) -> int:
 
 
 def merge_deltas(deltas: DataFrame, batch_id: int, table: str) -> None:
-    """Add one micro-batch of per-day deltas to the snapshot, once per batch id."""
+    """Add one micro-batch of deltas to the snapshot, once per batch id."""
     spark = deltas.sparkSession
     if batch_id <= _batch_of(store.current_version(spark, table)):
         return
-    sums = deltas.groupBy("date").agg(*[F.sum(f).alias(f) for f in DELTA_FIELDS])
     current = store.read_current(spark, table) or spark.createDataFrame([], SNAPSHOT_SCHEMA)
     merged = (
-        current.unionByName(sums)
-        .groupBy("date")
+        current.unionByName(deltas)
+        .groupBy("date", "product_id")
         .agg(*[F.sum(f).cast("long").alias(f) for f in DELTA_FIELDS])
-        .coalesce(1)
     )
     store.write_version(merged, table, tag=f"b{batch_id:012d}")
 
@@ -186,30 +161,31 @@ def run_deltas(deltas: DataFrame, table: str, checkpoint: str) -> None:
 
 def run_fold(events: DataFrame, table: str, checkpoint: str, min_deliveries: int) -> None:
     """Run the keyed fold over everything available and merge its deltas into ``table``."""
-    run_deltas(fold_events(events, min_deliveries), table, checkpoint)
+    run_deltas(delta_columns(fold_events(events, min_deliveries)), table, checkpoint)
 
 
-def snapshot(spark: SparkSession, *tables: str) -> DataFrame:
-    """Day-level figures summed over one or more snapshot tables."""
+def snapshot(spark: SparkSession, *tables: str, by: tuple[str, ...] = ("date",)) -> DataFrame:
+    """Figures summed over one or more snapshot tables, per day unless ``by`` says otherwise."""
     frames = [store.read_current(spark, t) or spark.createDataFrame([], SNAPSHOT_SCHEMA) for t in tables]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.groupBy("date").agg(*[F.sum(f).cast("long").alias(f) for f in DELTA_FIELDS])
-
-
-def _money_from_cents(c: str) -> F.Column:
-    return (F.col(c).cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
+    return out.groupBy(*by).agg(*[F.sum(f).cast("long").alias(f) for f in DELTA_FIELDS])
 
 
 # Report views over the snapshot
 
-def revenue_view(snap: DataFrame) -> DataFrame:
-    """date, revenue, tax on sales days (revenue/tax NULL when no unit is priced)."""
-    return snap.where(F.col("units") > 0).select(
-        "date",
-        F.when(F.col("priced") > 0, _money_from_cents("rev_c")).alias("revenue"),
-        F.when(F.col("priced") > 0, _money_from_cents("tax_c")).alias("tax"),
+def sales_view(spark: SparkSession, table: str, amounts: DataFrame) -> DataFrame:
+    """Per sales day, each amount of ``amounts`` (product_id and amounts per unit) summed over the units sold.
+
+    A sum is NULL when no unit sold that day has the amount.
+    """
+    sold = snapshot(spark, table, by=("date", "product_id")).where(F.col("units") > 0)
+    names = [c for c in amounts.columns if c != "product_id"]
+    return (
+        sold.join(amounts, "product_id", "left")
+        .groupBy("date")
+        .agg(*[F.sum(F.col("units") * F.col(c)).cast(MONEY).alias(c) for c in names])
     )
 
 
@@ -254,11 +230,10 @@ def stream_daily_revenue(
     deltas = order_deltas(
         read_stream(spark, orders_path, "shop_orders", max_files),
         distinct_cancels(read_stream(spark, user_actions_path, "user_actions", max_files)),
-        priced_catalogue(products, None, DEFAULT_RULES.default_vat),
     )
     table = f"{state_dir}/snapshot"
     run_deltas(deltas, table, f"{state_dir}/checkpoint")
-    return revenue_view(snapshot(spark, table)).select("date", "revenue").orderBy("date")
+    return sales_view(spark, table, products.select("product_id", F.col("price").alias("revenue"))).orderBy("date")
 
 
 def stream_daily_active_users(
@@ -314,7 +289,7 @@ def stream_daily_gross_profit(
     """The daily gross profit report, kept current from the three event streams.
 
     Two queries share the input: one built from streaming de-duplication and
-    joins (revenue, VAT, assembly, active days), one keyed Python fold for the
+    joins (units sold, assembly, active days), one keyed Python fold for the
     courier-day bonus threshold.  Each keeps its own checkpoint and snapshot.
     """
 
@@ -325,15 +300,15 @@ def stream_daily_gross_profit(
         return read_stream(spark, courier_actions_path, "courier_actions", max_files)
 
     ledger = (
-        order_deltas(
-            read_stream(spark, orders_path, "shop_orders", max_files),
-            distinct_cancels(users()),
-            priced_catalogue(products, vat_rates, rules.default_vat),
-        )
+        order_deltas(read_stream(spark, orders_path, "shop_orders", max_files), distinct_cancels(users()))
         .unionByName(acceptance_deltas(couriers(), distinct_cancels(users())))
         .unionByName(active_day_deltas(couriers()))
     )
     run_deltas(ledger, f"{state_dir}/ledger", f"{state_dir}/ledger_checkpoint")
     run_fold(delivery_events(couriers()), f"{state_dir}/couriers", f"{state_dir}/couriers_checkpoint", rules.min_deliveries)
     snap = snapshot(spark, f"{state_dir}/ledger", f"{state_dir}/couriers")
-    return gross_profit_from(revenue_view(snap), costs_view(snap, tariffs, rules.delivery_fee))
+    amounts = product_vat(products, vat_rates, rules.default_vat).select(
+        "product_id", F.col("price").alias("revenue"), F.col("goods_tax").alias("tax")
+    )
+    sales = sales_view(spark, f"{state_dir}/ledger", amounts)
+    return gross_profit_from(sales, costs_view(snap, tariffs, rules.delivery_fee))

@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import costs as cost_ops
 from ledgerlens.operators import users as user_ops
@@ -116,6 +117,21 @@ def test_revenue_users_and_courier_streams(spark, scratch):
         "date", "deliveries", "delivery_costs", "bonus_couriers", "bonus_costs"))
 
 
+def test_a_changed_price_restates_cancelled_and_kept_orders_alike(spark, scratch):
+    shop, users, couriers = rows()
+    late = [(5, 110, "cancel_order", dt.datetime(2022, 9, 3, 9, 0))]
+    t = shop_tables(spark, shop, users + late, couriers)
+    write_chunks(f"{scratch}/o", "shop_orders", shop, 1)
+    write_chunks(f"{scratch}/u", "user_actions", users, 1)
+    streams.stream_daily_revenue(spark, f"{scratch}/o", f"{scratch}/u", t.products, f"{scratch}/s").collect()
+    write_chunks(f"{scratch}/late", "user_actions", late, 1)
+    os.replace(f"{scratch}/late/part-000.parquet", f"{scratch}/u/part-late.parquet")
+    dearer = t.products.withColumn("price", (F.col("price") * 2).cast("decimal(18,2)"))
+    revenue = streams.stream_daily_revenue(spark, f"{scratch}/o", f"{scratch}/u", dearer, f"{scratch}/s")
+    expected = reports.daily_revenue(t.__class__(**{**t.__dict__, "products": dearer}))
+    assert bag(revenue) == bag(expected.select("date", "revenue"))
+
+
 class _HeldState:
     """Stand-in for Spark's group state, holding one tuple in memory."""
 
