@@ -26,7 +26,7 @@ from ledgerlens.llm.segmentation import (
 
 CHUNK_BYTES = 1 << 16
 #: Text encoded at a time; words that repeat in it are solved once.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 20
 
 ENCODED = "doc_id long, row_id long, chunk long, n_tokens long, ids binary"
 
