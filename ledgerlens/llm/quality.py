@@ -2,14 +2,15 @@
 
 Rules vote good or bad or abstain.  Expectation-maximisation over the counts of
 vote patterns (at most 3 to the number of rules) estimates how reliable each
-rule is on good and on bad text; a document is kept when the posterior probability of good quality is
+rule is; a document is kept when the posterior probability of good quality is
 at least one half.  All per-document work is column expressions.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +21,10 @@ SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PCT = 50
 
-#: Bounds of the fitted log-odds.
-BAD_VOTE, GOOD_VOTE, MAX_PRIOR = -5.0, 0.2, 3.0
+#: How often a rule votes bad: on texts without its defect, with it, and with several defects.
+#: The first and last are where the fit starts, and count as much as ``PSEUDO`` texts.
+FALSE_ALARMS, FOUND, SEVERAL = 0.01, 0.95, 0.5
+PSEUDO = 10
 
 #: Per rule: the measure, the value up to which it votes good, and the value from which it votes bad.
 RULES = {
@@ -110,30 +113,38 @@ def _votes() -> dict[str, Column]:
     }
 
 
-def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 25) -> tuple[float, list[dict[int, float]]]:
-    """Log-odds of good quality: the prior's, and per rule those of each vote.
+def fit_votes(patterns: list[tuple[tuple[int, ...], int]], n_rules: int, rounds: int = 200) -> np.ndarray:
+    """The probability of good quality for every pattern of votes, in the order of ``itertools.product``.
 
-    ``patterns`` holds vote patterns with their counts.  Expectation-maximisation
-    starts from the belief that a bad vote is usually right, then estimates how
-    often each rule casts each vote on good and on bad text.  Bad text mostly has one
-    kind of defect, so the estimates are held within bounds: a bad vote weighs at
-    least ``BAD_VOTE``, the absence of one defect at most ``GOOD_VOTE``.
+    ``patterns`` holds the vote patterns that occur, with their counts.  A text is
+    good, or has the one defect that a certain rule looks for, or is bad in several
+    ways.  Expectation-maximisation estimates how common each kind is and how often
+    each rule votes bad without cause.  A rule that also votes bad on texts with other
+    defects, whatever they are, is found unreliable, and good votes outweigh it; one
+    that keeps to its own texts is believed.  An abstention says nothing.
     """
-    n_rules = len(patterns[0][0]) if patterns else 0
-    total = sum(n for _, n in patterns)
-    belief = [0.05 if -1 in votes else 0.95 for votes, _ in patterns]
-    prior, weights = 0.0, [{-1: 0.0, 0: 0.0, 1: 0.0} for _ in range(n_rules)]
+    votes = np.array([v for v, _ in patterns], int).reshape(-1, n_rules)
+    counts = np.array([n for _, n in patterns], float)
+    # Kinds of text: good, one per rule, several defects.
+    kinds = n_rules + 2
+    without_cause = np.vstack([np.ones(n_rules, bool), ~np.eye(n_rules, dtype=bool), np.zeros(n_rules, bool)])
+    share = np.r_[0.9, np.full(kinds - 1, 0.1 / (kinds - 1))]
+    bad_rate = np.where(without_cause, FALSE_ALARMS, FOUND)
+    bad_rate[-1] = SEVERAL
+
+    def kind_of(votes: np.ndarray) -> np.ndarray:
+        odds = np.log(share) + (votes < 0) @ np.log(bad_rate).T + (votes > 0) @ np.log(1 - bad_rate).T
+        likely = np.exp(odds - odds.max(axis=1, keepdims=True))
+        return likely / likely.sum(axis=1, keepdims=True)
+
     for _ in range(rounds):
-        good = sum(p * n for p, (_, n) in zip(belief, patterns, strict=True))
-        prior = min(math.log((good + 1) / (total - good + 1)), MAX_PRIOR)
-        for r in range(n_rules):
-            for vote in (-1, 0, 1):
-                cast = [(p * n, n) for p, (votes, n) in zip(belief, patterns, strict=True) if votes[r] == vote]
-                on_good, on_all = sum(x for x, _ in cast), sum(n for _, n in cast)
-                odds = math.log((on_good + 0.5) / (good + 1.5)) - math.log((on_all - on_good + 0.5) / (total - good + 1.5))
-                weights[r][vote] = {-1: min(odds, BAD_VOTE), 0: 0.0, 1: min(max(odds, 0.0), GOOD_VOTE)}[vote]
-        belief = [1 / (1 + math.exp(-prior - sum(w[v] for w, v in zip(weights, votes, strict=True)))) for votes, _ in patterns]
-    return prior, weights
+        held = kind_of(votes) * counts[:, None]
+        bad, cast = held.T @ (votes < 0), held.T @ (votes != 0)
+        share = (held.sum(axis=0) + 1) / (counts.sum() + kinds)
+        alarms = ((bad * without_cause).sum(axis=0) + PSEUDO * FALSE_ALARMS) / ((cast * without_cause).sum(axis=0) + PSEUDO)
+        bad_rate = np.where(without_cause, alarms, FOUND)
+        bad_rate[-1] = (bad[-1] + PSEUDO * SEVERAL) / (cast[-1] + PSEUDO)
+    return kind_of(np.array(list(itertools.product((-1, 0, 1), repeat=n_rules))))[:, 0]
 
 
 def score_quality(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_pct: int = MAX_REPEAT_PCT, carry: tuple[str, ...] = ("*",)) -> DataFrame:
@@ -148,11 +159,11 @@ def score_quality(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_pct: i
     measured = stored(measure_text(docs, carry))
     names = [f"v{i}" for i in range(len(RULES))]
     counted = measured.select(*_votes().values()).toDF(*names).groupBy(*names).count().collect()
-    prior, weights = fit_votes([(tuple(r[:-1]), r[-1]) for r in counted])
-    odds = F.lit(prior)
-    for vote, w in zip(_votes().values(), weights, strict=False):
-        odds = odds + F.when(vote < 0, w[-1]).when(vote > 0, w[1]).otherwise(w[0])
+    quality = fit_votes([(tuple(r[:-1]), r[-1]) for r in counted], len(RULES))
+    pattern = F.lit(0)
+    for vote in _votes().values():
+        pattern = 3 * pattern + vote + 1
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("quality", 1 / (1 + F.exp(-odds))).withColumn(
+    return measured.withColumn("base_failed", failed).withColumn("quality", F.get(F.lit(quality.tolist()), pattern)).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)
     )

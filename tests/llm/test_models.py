@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import caps, count_filter, language, segmentation, url_lists
+from ledgerlens.llm import caps, count_filter, language, quality, segmentation, url_lists
 from ledgerlens.llm.components import components
 from ledgerlens.llm.prefix_index import smallest_owner
 
@@ -94,3 +95,20 @@ def test_lists_apply_as_of_the_fetch(spark):
     fetched = spark.createDataFrame(captures, "host int, url string, fetched_at string").withColumn("fetched_at", F.to_timestamp("fetched_at"))
     got = {r["row"]["host"]: r["categories"] for r in url_lists.match_lists(fetched, listed).collect()}
     assert got == {1: [], 2: ["spam"], 3: ["adult", "spam"], 4: [], 5: [], 6: [], 7: []}
+
+
+@pytest.mark.parametrize(("clean", "alarms"), [(0.85, 0.3), (0.85, 0.0), (0.35, 0.0)])
+def test_fitted_votes_tell_reliable_rules(clean, alarms):
+    """Made-up votes: each rule finds its own defect, but the first of six votes bad at random on a share ``alarms`` of all texts."""
+    counts: dict = {}
+    for defect in range(6 if alarms else 7):
+        n = 10_000 * (clean if not defect else (1 - clean) / (5 if alarms else 6))
+        for first, share in ((-1, alarms), (1, 1 - alarms)):
+            votes = [first, *[1] * 5]
+            if defect:
+                votes[-defect] = -1
+            counts[tuple(votes)] = counts.get(tuple(votes), 0) + round(n * share)
+    fitted = dict(zip(itertools.product((-1, 0, 1), repeat=6), quality.fit_votes(list(counts.items()), 6), strict=True))
+    assert fitted[(1,) * 6] > 0.8
+    assert (fitted[-1, 1, 1, 1, 1, 1] > 0.8) == (alarms > 0)
+    assert fitted[1, -1, 1, 1, 1, 1] < 0.1 and fitted[-1, -1, 1, 1, 1, 1] < 0.1
