@@ -1,8 +1,8 @@
 """Score texts with a language model of word pairs learned from the corpus.
 
-Counts of single words are exact: groups of documents ask for the counts of the words
-they hold.  Counts of word pairs are rounded and held in a Bloom filter of bounded
-size, which every worker gets; a pair's probability comes from repeated questions to it.
+All counts are exact: groups of documents ask for the counts of the words and pairs they
+hold.  Counts are dealt out by hash, so no worker needs the whole model, however many
+distinct pairs the corpus has.
 """
 
 from __future__ import annotations
@@ -14,13 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.count_filter import CountFilter, build_part
 from ledgerlens.llm.hashing import from_six_bytes, mix, six_bytes, slices, word_hashes
 
 #: Closes every text; also what the first word follows.
 END = np.uint64(1)
-#: Entries of the pair filter in all, at two bytes each.
-MAX_ENTRIES = 50_000_000
 #: Text that one group of documents, and one round of counting, holds.
 GROUP_BYTES = 4_000_000
 COUNT_BYTES = 16_000_000
@@ -44,50 +41,52 @@ def pairs_of(tokens: np.ndarray) -> np.ndarray:
     return mix(np.r_[END, tokens[:-1]][: len(tokens)] * np.uint64(3) + tokens)
 
 
-def learn_pairs(texts: DataFrame, parts: int) -> tuple[int, int, CountFilter]:
-    """Number of tokens, of distinct ones, and the filter of pair counts of all ``texts`` (``text``)."""
+def by_bucket(codes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Positions of ``codes`` in order of their buckets, where a new bucket begins among them, and the buckets."""
+    bucket = (codes % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    bounds = np.flatnonzero(np.diff(bucket[order])) + 1
+    return order, bounds, bucket[order][np.r_[0, bounds]].tolist()
+
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts byte by byte, all lowest bytes first, which compresses well as most counts are small."""
+    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def count_words(texts: DataFrame, parts: int) -> tuple[int, int]:
+    """Number of tokens and of distinct ones in all ``texts`` (``text``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.Array] = []
 
-        def counted() -> Iterator[pa.RecordBatch]:
+        def counted() -> pa.RecordBatch:
             tokens, _ = tokens_of(pa.concat_arrays(waiting))
             waiting.clear()
-            for first, codes in ((0, pairs_of(tokens)), (parts, tokens)):
-                codes, n = np.unique(codes, return_counts=True)
-                part = (codes % np.uint64(parts)).astype(np.int64)
-                order = np.lexsort((n > 1, part))
-                codes, n, part = codes[order], n[order], part[order]
-                ends = np.searchsorted(part, np.arange(parts + 1))
-                rows = [(first + i, six_bytes(codes[a:b]), n[a:b][n[a:b] > 1].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if a < b]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["part", "codes", "counts"])
+            codes, n = np.unique(tokens, return_counts=True)
+            order, bounds, found = by_bucket(codes, parts)
+            rows = [(part, six_bytes(codes[i]), int(n[i].sum())) for part, i in zip(found, np.split(order, bounds), strict=True)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["part", "codes", "tokens"])
 
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 waiting.append(batch.column("text").slice(first, 1000))
                 if sum(x.nbytes for x in waiting) > COUNT_BYTES:
-                    yield from counted()
+                    yield counted()
         if waiting:
-            yield from counted()
-
-    def add_up(key: tuple, table: pa.Table) -> pa.Table:
-        codes, counts = [], []
-        for packed, more in zip(table["codes"].to_pylist(), table["counts"].to_pylist(), strict=True):
-            codes.append(from_six_bytes(packed))
-            n = np.frombuffer(more, np.uint32).astype(np.int64)
-            counts.append(np.r_[np.ones(len(codes[-1]) - len(n), np.int64), n])
-        distinct, at = np.unique(np.concatenate(codes), return_inverse=True)
-        total = np.bincount(at, np.concatenate(counts)).astype(np.int64)
-        part = key[0].as_py()
-        unit, bits = build_part(distinct, total, MAX_ENTRIES // parts) if part < parts else (0, b"")
-        return pa.table({"part": [part], "tokens": [int(total.sum())], "distinct": [len(distinct)], "unit": [unit], "bits": pa.array([bits], pa.binary())})
-
-    schema = "part long, tokens long, distinct long, unit long, bits binary"
-    rows = texts.select("text").mapInArrow(count, "part long, codes binary, counts binary").groupBy("part").applyInArrow(add_up, schema).collect()
-    words = [r for r in rows if r["part"] >= parts]
-    held = {r["part"]: (r["unit"], bytes(r["bits"])) for r in rows if r["part"] < parts}
-    return sum(r["tokens"] for r in words), sum(r["distinct"] for r in words), CountFilter.of(held, parts)
+            yield counted()
+
+    def add_up(table: pa.Table) -> pa.Table:
+        distinct = np.unique(from_six_bytes(b"".join(table["codes"].to_pylist())))
+        return pa.table({"tokens": [sum(table["tokens"].to_pylist())], "distinct": [len(distinct)]})
+
+    counted = texts.select("text").mapInArrow(count, "part long, codes binary, tokens long").groupBy("part").applyInArrow(add_up, "tokens long, distinct long")
+    total = counted.agg(F.sum("tokens"), F.sum("distinct")).first()
+    return total[0] or 0, total[1] or 0
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -102,46 +101,39 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, -(-size // GROUP_BYTES))
-    total, distinct, pair_filter = learn_pairs(docs.where("learn"), min(4096, 2 * groups))
-    shared = docs.sparkSession.sparkContext.broadcast(pair_filter)
+    total, distinct = count_words(docs.where("learn"), min(4096, 2 * groups))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     grouped = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
 
     def ask(key: tuple, documents: pa.Table) -> pa.Table:
-        """The group's distinct words with their counts in texts to learn from."""
+        """The group's distinct words and pairs with their counts in texts to learn from."""
         tokens, at = tokens_of(documents["text"].combine_chunks())
-        words, place = np.unique(tokens, return_inverse=True)
+        codes, place = np.unique(np.r_[tokens, pairs_of(tokens)], return_inverse=True)
         learned = np.repeat(documents["learn"].to_numpy(), np.diff(at))
-        counts = np.bincount(place, learned, len(words)).astype(np.int64)
-        bucket = (words % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
-        columns = [[int(bucket[p[0]]) for p in parts], [key[0].as_py()] * len(parts), [words[p].tobytes() for p in parts], [counts[p].astype(np.uint32).tobytes() for p in parts]]
-        return pa.table(dict(zip(("bucket", "group", "words", "counts"), map(pa.array, columns), strict=True)))
+        counts = np.bincount(place, np.r_[learned, learned], len(codes))
+        order, bounds, buckets = by_bucket(codes, groups)
+        parts = np.split(order, bounds)
+        columns = [buckets, [key[0].as_py()] * len(parts), [six_bytes(codes[p]) for p in parts], [pack_counts(counts[p]) for p in parts]]
+        return pa.table(dict(zip(("bucket", "group", "codes", "counts"), map(pa.array, columns), strict=True)))
 
     def answer(asked: pa.Table) -> pa.Table:
-        words = [np.frombuffer(x, np.uint64) for x in asked["words"].to_pylist()]
-        counts = np.frombuffer(b"".join(asked["counts"].to_pylist()), np.uint32)
-        _, place = np.unique(np.concatenate(words), return_inverse=True)
-        totals = np.bincount(place, counts).astype(np.int64)[place]
-        parts = np.split(totals, np.cumsum([len(w) for w in words])[:-1])
-        return asked.select(["group", "words"]).append_column("counts", pa.array([p.tobytes() for p in parts], pa.binary()))
+        """The same rows with counts over all groups, in the order of the codes asked for."""
+        codes = [from_six_bytes(x) for x in asked["codes"].to_pylist()]
+        counts = np.concatenate([unpack_counts(x) for x in asked["counts"].to_pylist()])
+        _, place = np.unique(np.concatenate(codes), return_inverse=True)
+        totals = np.bincount(place, counts)[place]
+        parts = np.split(totals, np.cumsum([len(c) for c in codes])[:-1])
+        return asked.select(["group", "bucket"]).append_column("counts", pa.array([pack_counts(p) for p in parts], pa.binary()))
 
     def score(documents: pa.Table, answered: pa.Table) -> pa.Table:
         tokens, at = tokens_of(documents["text"].combine_chunks())
-        words, counts = (np.frombuffer(b"".join(answered[c].to_pylist()), t) for c, t in (("words", np.uint64), ("counts", np.int64)))
-        order = np.argsort(words)
-        words, counts = words[order], counts[order]
-        seen = counts[np.searchsorted(words, tokens)]
+        codes, place = np.unique(np.r_[tokens, pairs_of(tokens)], return_inverse=True)
+        counts = np.zeros(len(codes), np.int64)
+        counts[by_bucket(codes, groups)[0]] = np.concatenate([unpack_counts(x) for x in answered.sort_by("bucket")["counts"].to_pylist()])
+        seen, paired = np.split(counts[place], 2)
         base = np.log10((seen + 0.1) / (total + 0.1 * (distinct + 1)))
-        # A pair is no more frequent than either of its tokens; texts follow one another's ends.
-        before = np.r_[counts[words == END], seen[:-1]][: len(seen)]
-        together = np.zeros(len(tokens))
-        known = np.flatnonzero((seen > 0) & (before > 0))
-        for first in range(0, len(known), 1 << 16):
-            part = known[first : first + (1 << 16)]
-            pairs = mix(np.where(part > 0, tokens[part - 1], END) * np.uint64(3) + tokens[part])
-            together[part] = np.minimum(shared.value.counts(pairs), np.minimum(seen[part], before[part])) / before[part]
+        # Texts follow one another's ends, and the last token is an end.
+        together = paired / np.maximum(np.roll(seen, 1), 1)
         single = 10.0**base
         tried = np.stack([np.add.reduceat(np.log10((1 - w) * single + w * together), at[:-1]) for w in PAIR_WEIGHTS])
         best = tried.max(axis=0)
@@ -157,8 +149,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         )
 
     answered = (
-        grouped.groupBy("group").applyInArrow(ask, "bucket long, group long, words binary, counts binary")
-        .groupBy("bucket").applyInArrow(answer, "group long, words binary, counts binary")
+        grouped.groupBy("group").applyInArrow(ask, "bucket long, group long, codes binary, counts binary")
+        .groupBy("bucket").applyInArrow(answer, "group long, bucket long, counts binary")
     )
     return grouped.groupBy("group").cogroup(answered.groupBy("group")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"

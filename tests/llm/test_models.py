@@ -1,4 +1,4 @@
-"""Parts that need no table: index search, filters, networks, embeddings, URL lists."""
+"""Parts that need no table: index search, votes, networks, embeddings, URL lists."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import caps, count_filter, language, quality, segmentation, url_lists
+from ledgerlens.llm import caps, language, quality, segmentation, url_lists
 from ledgerlens.llm.components import components
 from ledgerlens.llm.prefix_index import smallest_owner
 
@@ -26,15 +26,6 @@ def test_smallest_owner(n, letters, length):
     assert all(found[i] == best[data[i : i + length]] for i in range(n - length + 1))
 
 
-def test_count_filter_rounds_down():
-    rng = np.random.default_rng(1)
-    codes, counts = rng.integers(0, 1 << 63, 5000).astype(np.uint64) * np.uint64(2), rng.integers(1, 100, 5000)
-    model = count_filter.CountFilter.of({0: count_filter.build_part(codes >> np.uint64(16), counts, 10**6)}, 1)
-    found = model.counts(codes)
-    assert ((found <= counts) & (2 * found > counts)).mean() > 0.995
-    assert (model.counts(codes + np.uint64(1 << 40)) > 0).mean() < 0.005
-
-
 def test_transfer_matrices_find_the_best_path():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         vocabulary = segmentation.read_vocabulary(file.read())

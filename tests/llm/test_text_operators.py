@@ -145,12 +145,17 @@ def test_pieces_decode_to_the_text(docs, rows, nothing, chunk):
     assert piece_encoding.encode_texts(nothing, file).count() == 0
 
 
-def test_scores(docs, rows, nothing):
+@pytest.mark.parametrize("group_bytes", [2_000, 4_000_000])
+def test_scores(docs, rows, nothing, monkeypatch, group_bytes):
+    monkeypatch.setattr(scoring, "GROUP_BYTES", group_bytes)
     counts: dict = {}
+    pairs: dict = {}
     for doc, text in rows:
         if doc is not None and doc % 4:
             for w in [*words(text), None]:
                 counts[w] = counts.get(w, 0) + 1
+            for pair in itertools.pairwise([None, *words(text), None]):
+                pairs[pair] = pairs.get(pair, 0) + 1
     total = sum(counts.values())
     got = {r["doc_id"]: r for r in scoring.score_texts(docs.selectExpr("doc_id", "text", "doc_id % 4 <> 0 learn")).collect()}
     for doc, text in rows:
@@ -160,6 +165,10 @@ def test_scores(docs, rows, nothing):
             r = got[doc]
             assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(seen), sum(c > 0 for c in seen), total)
             assert r["base_score"] == pytest.approx(base) and r["score"] <= 0
+            single = [(c + 0.1) / (total + 0.1 * (len(counts) + 1)) for c in seen]
+            after = [pairs.get(p, 0) / max(counts.get(p[0], 0), 1) for p in itertools.pairwise([None, *words(text), None])]
+            tried = np.array([sum(np.log10((1 - w) * s + w * a) for s, a in zip(single, after, strict=True)) for w in scoring.PAIR_WEIGHTS])
+            assert r["score"] == pytest.approx(tried.max() + np.log10(np.mean(10.0 ** (tried - tried.max()))))
     assert sum(r["score"] for r in got.values()) > sum(r["base_score"] for r in got.values())
     assert scoring.score_texts(nothing.selectExpr("doc_id", "text", "true learn")).count() == 0
 
