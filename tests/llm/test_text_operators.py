@@ -134,6 +134,29 @@ def test_packing_holds_every_token_once(docs, rows, nothing):
     assert packing.pack_documents(nothing, file).count() == 0
 
 
+def test_packing_keeps_the_mixture(spark, monkeypatch):
+    """Made-up texts of three sources, one of them a single long text: every full sequence holds all three."""
+    monkeypatch.setattr(packing, "GROUP_TOKENS", 20_000)
+    texts = [(0, "the " * 40_000, "a"), *((i, "of " * (50 + i), "bc"[i % 3 == 0]) for i in range(1, 400))]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    source = {i: s for i, _, s in texts}
+    held: dict = {}
+    for r in packing.pack_documents(spark.createDataFrame(texts, "doc_id long, text string, source string").repartition(3), file).collect():
+        sequence = held.setdefault(r["sequence_id"], dict.fromkeys("abc", 0))
+        sequence[source[r["doc_id"]]] += r["length"]
+    total = {s: sum(x[s] for x in held.values()) for s in "abc"}
+    full = [x for x in held.values() if sum(x.values()) == 4096]
+    assert len(full) > 20
+    assert all(abs(x[s] / 4096 - total[s] / sum(total.values())) < 0.13 for x in full for s in "abc")
+
+
+def test_stretches_follow_the_mixture():
+    found = packing.stretches({"a": 1000, "b": 3000, "c": 500}, {"a": 0.5, "b": 0.5}, 9)
+    assert {s: x.tolist() for s, x in found.items()} == {
+        "a": [0, 250, 500, 750, *[1000] * 6], "b": [0, 250, 500, 750, 1000, 1500, 2000, 2500, 3000, 3000], "c": [*[0] * 9, 500]
+    }
+
+
 @pytest.mark.parametrize("chunk", [100, 1 << 16])
 def test_pieces_decode_to_the_text(docs, rows, nothing, chunk):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
