@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import caps, language, line_dedup, packing, piece_encoding, quality, repeats, scoring, set_join
+from ledgerlens.llm import caps, codes, language, line_dedup, packing, piece_encoding, quality, repeats, scoring, set_join
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -80,3 +80,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     encoded = piece_encoding.encode_texts(_table(spark, folder, "documents", "doc_id", "text"), model)
     decoded = piece_encoding.decode_texts(encoded.withColumn("ids_crc32", F.crc32("ids")), model)
     return decoded.select("doc_id", "chunk", "n_tokens", "ids_crc32", F.octet_length("decoded").alias("n_bytes"), F.crc32("decoded").alias("text_crc32"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four code bytes, with what coding it loses, alone and summed over its label."""
+    coded, books = codes.compress_vectors(_table(spark, folder, "embeddings", "vec_id", "embedding", "label"))
+    return codes.with_label_error(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(books.digest_text()), 256).alias("codebooks_sha256")
+    )
