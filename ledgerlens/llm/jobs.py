@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import caps, codes, language, line_dedup, packing, piece_encoding, quality, repeats, scoring, set_join
+from ledgerlens.llm import caps, codes, language, line_dedup, packing, page_text, piece_encoding, quality, repeats, scoring, set_join
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -88,3 +88,8 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     return codes.with_label_error(coded).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(books.digest_text()), 256).alias("codebooks_sha256")
     )
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without the site around it."""
+    return page_text.extract_articles(_table(spark, folder, "pages", "page_id", "url", "html"))
