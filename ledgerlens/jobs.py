@@ -11,6 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators import active_periods, baskets, settlement
 from ledgerlens.operators import costs as cost_ops
 from ledgerlens.operators import orders as order_ops
 from ledgerlens.operators import products as product_ops
@@ -411,6 +412,19 @@ def stream_courier_daily_costs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_daily_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """All four cost parts per day, kept current from the courier and user event streams."""
+    return streams.stream_daily_costs(
+        spark,
+        table_path(folder, "user_actions"),
+        table_path(folder, "courier_actions"),
+        read_table(spark, folder, "tariffs"),
+        _stream_folder(spark, "daily_costs", folder, "user_actions", "courier_actions"),
+        R,
+        MAX_FILES,
+    )
+
+
 def stream_daily_gross_profit(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return streams.stream_daily_gross_profit(
@@ -446,3 +460,37 @@ def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per first-activity cohort, buyers with a second kept order within 7 and 30 days."""
     t = tables(spark, folder)
     return user_ops.repeat_purchase_rate(t.shop_orders, t.user_actions)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the ten others most often in the same basket."""
+    t = tables(spark, folder)
+    return baskets.products_bought_together(t.shop_orders, t.user_actions, t.products)
+
+
+def order_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """What every order earns after VAT, delivery and assembly."""
+    t = tables(spark, folder)
+    return settlement.order_contribution(
+        t.shop_orders, t.user_actions, t.courier_actions, t.products, t.vat_rates, t.tariffs, R.default_vat, R.delivery_fee
+    )
+
+
+def order_payment_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders where money and goods disagree, with the amount at stake."""
+    t = tables(spark, folder)
+    return settlement.order_payment_exceptions(t.shop_orders, t.user_actions, t.courier_actions, t.products, R.delivery_fee)
+
+
+def daily_payments_and_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer payments and refunds on the day each one happens."""
+    t = tables(spark, folder)
+    return settlement.daily_payments_and_refunds(t.shop_orders, t.user_actions, t.products)
+
+
+def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Active users of the last 7 and 30 days on every day, from one stored sketch per day."""
+    actions = read_table(spark, folder, "user_actions")
+    state = f"{work_root(spark)}/user_sketches/{store.files_digest(spark, table_path(folder, 'user_actions'))}"
+    active_periods.add_events(spark, state, "all", actions)
+    return active_periods.rolling_active_users(spark, state)

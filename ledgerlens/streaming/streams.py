@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import day
@@ -203,17 +203,25 @@ def courier_cost_view(snap: DataFrame, tariffs: DataFrame, delivery_fee: Decimal
     )
 
 
+def cost_parts_view(snap: DataFrame, tariffs: DataFrame, delivery_fee: Decimal) -> DataFrame:
+    """date, fixed, delivery, assembly and bonus costs and their sum on days with any courier activity; no part is NULL."""
+
+    def amount(value: Column) -> Column:
+        return F.coalesce(value.cast(MONEY), zero_money())
+
+    days = with_tariffs(snap.where(F.col("active") > 0), tariffs).select(
+        "date",
+        amount(F.col("fixed_per_day")).alias("fixed_costs"),
+        amount(F.col("deliveries") * F.lit(delivery_fee)).alias("delivery_costs"),
+        amount(F.col("accepted") * F.col("assembly_per_order")).alias("assembly_costs"),
+        amount(F.col("bonus_couriers") * F.col("bonus_per_courier")).alias("bonus_costs"),
+    )
+    return days.withColumn("costs", sum((F.col(c) for c in days.columns[2:]), F.col("fixed_costs")).cast(MONEY))
+
+
 def costs_view(snap: DataFrame, tariffs: DataFrame, delivery_fee: Decimal) -> DataFrame:
     """date, costs on days with any courier activity."""
-    days = snap.where(F.col("active") > 0)
-    parts = with_tariffs(days, tariffs)
-    costs = (
-        F.coalesce(F.col("fixed_per_day").cast(MONEY), zero_money())
-        + (F.col("deliveries") * F.lit(delivery_fee)).cast(MONEY)
-        + F.coalesce((F.col("accepted") * F.col("assembly_per_order")).cast(MONEY), zero_money())
-        + F.coalesce((F.col("bonus_couriers") * F.col("bonus_per_courier")).cast(MONEY), zero_money())
-    )
-    return parts.select("date", costs.cast(MONEY).alias("costs"))
+    return cost_parts_view(snap, tariffs, delivery_fee).select("date", "costs")
 
 
 # Jobs
@@ -274,6 +282,29 @@ def stream_courier_daily_costs(
     return courier_cost_view(snapshot(spark, table), tariffs, rules.delivery_fee).orderBy("date")
 
 
+def stream_daily_costs(
+    spark: SparkSession,
+    user_actions_path: str,
+    courier_actions_path: str,
+    tariffs: DataFrame,
+    state_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    max_files: int | None = None,
+) -> DataFrame:
+    """date and the four cost parts with their sum, kept current from the courier and user streams.
+
+    A cancellation takes its order's assembly costs off the acceptance day, however late it
+    arrives.  Tariffs apply when the result is read.
+    """
+    users = read_stream(spark, user_actions_path, "user_actions", max_files)
+    couriers = read_stream(spark, courier_actions_path, "courier_actions", max_files)
+    ledger = acceptance_deltas(couriers, distinct_cancels(users)).unionByName(active_day_deltas(couriers))
+    run_deltas(ledger, f"{state_dir}/ledger", f"{state_dir}/ledger_checkpoint")
+    run_fold(delivery_events(couriers), f"{state_dir}/couriers", f"{state_dir}/couriers_checkpoint", rules.min_deliveries)
+    snap = snapshot(spark, f"{state_dir}/ledger", f"{state_dir}/couriers")
+    return cost_parts_view(snap, tariffs, rules.delivery_fee).orderBy("date")
+
+
 def stream_daily_gross_profit(
     spark: SparkSession,
     orders_path: str,

@@ -7,17 +7,13 @@ import tempfile
 
 import pytest
 
-from ledgerlens.session import build_session
+from ledgerlens.session import build_session, work_root
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", shuffle_partitions=8, app_name="ledgerlens-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ledgerlens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
@@ -29,6 +25,6 @@ def data_root() -> str:
 @pytest.fixture
 def scratch(spark) -> str:
     """A fresh folder under the session's checkpoint folder for one test."""
-    root = spark.conf.get("spark.checkpoint.dir")
+    root = work_root(spark).removeprefix("file:")
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix="test-", dir=root)

@@ -180,3 +180,26 @@ def test_fold_moves_a_user_to_an_earlier_day_across_batches():
     assert later[["date", "new_users"]].values.tolist() == [[d2, -1], [d1, 1]]
     assert _fold_once(fold, key, batch(d2), state=state).empty
     assert state.get == (d1, None)
+
+
+def test_cost_parts_match_batch_after_restart(spark, scratch):
+    """The second run continues with files that hold late cancellations, an early day and an unknown month."""
+    _, users, couriers = late_rows()
+    couriers = [*couriers, (9, 104, "accept_order", dt.datetime(2022, 10, 1, 8, 0)), (9, 1, "other", dt.datetime(2022, 8, 1))]
+    t = shop_tables(spark, None, users, couriers)
+    folders = {"user_actions": (users, 8), "courier_actions": (couriers, 9)}
+
+    def run():
+        return streams.stream_daily_costs(spark, *[f"{scratch}/{n}" for n in folders], t.tariffs, f"{scratch}/state", R, 1)
+
+    for name, (data, cut) in folders.items():
+        write_chunks(f"{scratch}/{name}", name, data[:cut], 2)
+    run()
+    for name, (data, cut) in folders.items():
+        write_chunks(f"{scratch}/more", name, data[cut:], 1)
+        os.rename(f"{scratch}/more/part-000.parquet", f"{scratch}/{name}/part-100.parquet")
+    expected = cost_ops.daily_cost_breakdown(t.courier_actions, t.user_actions, t.tariffs, R.delivery_fee, R.min_deliveries)
+    got = run()
+    assert got.columns == ["date", "fixed_costs", "delivery_costs", "assembly_costs", "bonus_costs", "costs"]
+    assert bag(got) == bag(expected.select(got.columns))
+    assert bag(run()) == bag(got)
