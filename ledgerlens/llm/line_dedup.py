@@ -1,8 +1,8 @@
 """Drop lines that many documents share, such as menus, licences and footers.
 
-Lines are compared by a normalised key.  Only 64-bit hashes of the keys are
-shuffled: they are counted with partial aggregation, and the documents meet
-the few lines they have to drop in one join on the document id.
+Lines are compared by a normalised key.  Only 64-bit hashes of the keys and the lines'
+positions are shuffled: keys are counted per document before they meet, and every text
+is put together again from the positions that stay, in time that grows with its lines.
 """
 
 from __future__ import annotations
@@ -23,6 +23,20 @@ def _key(line: Column, min_chars: int) -> Column:
     return F.when(F.length(bare) >= min_chars, F.xxhash64(lower_ascii(bare)))
 
 
+def _without(text: Column, dropped: Column) -> Column:
+    """``text`` without the lines at the positions ``dropped``.
+
+    The lines are bound to a name, as an expression inside a lambda runs for every element.
+    Set difference looks positions up by hash and keeps their order.
+    """
+
+    def rest(lines: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(stay, lambda at: F.get(lines, at)), "\n")
+
+    return F.get(F.transform(F.array(F.split(text, "\n")), rest), F.lit(0))
+
+
 def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """Remove each line found in ``min_docs`` documents or more, except from the last of them.
 
@@ -31,40 +45,35 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
 
     * A null or empty text is one empty line; a null text stays null.
     * Lines shorter than ``min_chars`` characters, stripped, always stay.
-    * Repeated rows of one id count as documents of their own and share their fate.
+    * Rows of one id count as one document, and each keeps or loses lines by its own text.
     * A row with a null id keeps all lines and is not counted.
+    * An empty table gives no rows.
     """
-    lines = stored(docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
-        "doc_id",
-        F.explode(F.array_distinct(F.transform(F.split("text", "\n"), lambda x: _key(x, min_chars)))).alias("line"),
-    ).where(F.col("line").isNotNull()))
+    known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    keys = F.transform(F.split("text", "\n"), lambda x: _key(x, min_chars))
+    # Texts that share an id are told apart by their hash.
+    hashed = known.select("doc_id", F.xxhash64("text").alias("text_hash"), keys.alias("keys"))
+    lines = stored(hashed.select("doc_id", "text_hash", F.posexplode("keys").alias("at", "line")).where("line is not null"))
     common = (
         lines.groupBy("line")
-        .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
+        .agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("last_doc"))
         .where(F.col("n_docs") >= min_docs)
     )
     drops = (
         lines.join(common, "line")
         .where(F.col("doc_id") < F.col("last_doc"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("drop"))
-        .withColumnRenamed("doc_id", "drop_id")
+        .groupBy(F.col("doc_id").alias("drop_id"), F.col("text_hash").alias("drop_hash"))
+        .agg(F.collect_set("at").alias("drop"))
     )
     whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), "text")
-    split = F.split("text", "\n")
-    kept = F.filter(split, lambda x: ~F.coalesce(F.array_contains("drop", _key(x, min_chars)), F.lit(False)))
     return (
-        whole.join(drops, F.col("id") == F.col("drop_id"), "left")
+        whole.join(drops, (F.col("id") == F.col("drop_id")) & (F.xxhash64("text") == F.col("drop_hash")), "left")
         .select(
             "row",
             "text",
-            F.coalesce(F.size(split), F.lit(1)).cast("long").alias("n_lines"),
-            F.when(F.col("drop").isNotNull(), kept).alias("kept"),
-        )
-        .select(
-            "row",
-            F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("kept_text"),
-            "n_lines",
-            F.when(F.col("kept").isNull(), F.lit(0)).otherwise(F.col("n_lines") - F.size("kept")).cast("long").alias("n_dropped"),
+            F.coalesce(F.size(F.split("text", "\n")), F.lit(1)).cast("long").alias("n_lines"),
+            F.coalesce(F.size("drop"), F.lit(0)).cast("long").alias("n_dropped"),
+            F.when(F.col("drop").isNotNull(), _without(F.col("text"), F.col("drop"))).alias("kept"),
         )
+        .select("row", F.coalesce("kept", "text").alias("kept_text"), "n_lines", "n_dropped")
     )
