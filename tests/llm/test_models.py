@@ -49,20 +49,48 @@ def test_components(spark):
     assert roots == {2: 1, 3: 1, **dict.fromkeys((5, 8, 9, 10, 11, 12), 4)}
 
 
+def roots_of(near: np.ndarray) -> list[int]:
+    """Smallest index reachable from each by ``near``."""
+    root = np.arange(len(near))
+    while (better := np.where(near, root, len(near)).min(1)).tolist() != root.tolist():
+        root = better
+    return root.tolist()
+
+
 def test_near_vectors(spark, monkeypatch):
+    """Made-up clusters with copies; every row is compared with all others by brute force."""
     monkeypatch.setattr(caps, "BLOCK", 7)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(6, 16))
     vectors = [(centres[i % 6] + rng.normal(0, 0.12, 16) * (i % 4)).tolist() for i in range(60)]
     labels = [i % 6 // 2 for i in range(60)]
-    odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None, *vectors[0][1:]], [1.0]]
+    odd = [None, [], [0.0] * 16, [0.0] * 16, [float("nan")] * 16, [None, *vectors[0][1:]], [1.0]]
     rows = [*zip(range(60), vectors, labels, strict=True), *((60 + i, v, 0) for i, v in enumerate(odd)), (90, vectors[0], None)]
-    got = {r["vec_id"]: r for r in caps.link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r for r in caps.link_near_vectors(table).collect()}
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = (unit @ unit.T >= 0.93) & (np.array(labels)[:, None] == labels)
-    found = np.array([got[i]["n_links"] for i in range(60)])
-    assert (found <= near.sum(1) - 1).all() and found.sum() >= 0.95 * (near.sum() - 60)
-    assert len(got) == len(rows) and all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (*range(60, 66), 90))
+    assert [got[i]["n_links"] for i in range(60)] == (near.sum(1) - 1).tolist()
+    assert [got[i]["component_id"] for i in range(60)] == roots_of(near)
+    assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got.values())
+    assert len(got) == len(rows) and all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (*range(60, 67), 90))
+    assert caps.link_near_vectors(table.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.5, 0.97, 0.99])
+@pytest.mark.parametrize("vectors", [1000, 50_000, 5_000_000])
+def test_near_vectors_share_directions(share, vectors):
+    """Pairs at the least cosine, with ``share`` of the squared length in one half, as principal components have it."""
+    rng, code = np.random.default_rng(1), caps.code_size(vectors)
+    scale = np.sqrt(np.repeat([share, 1 - share], 32) / 32)
+    met = []
+    for _ in range(100):
+        one, other = rng.normal(size=(2, 64)) * scale
+        one /= np.linalg.norm(one)
+        other -= (other @ one) * one
+        near = 0.93 * one + np.sqrt(1 - 0.93**2) * other / np.linalg.norm(other)
+        met.append(len(np.intersect1d(caps.caps_of(one, *code), caps.caps_of(near, *code))) > 0)
+    assert np.mean(met) >= 0.95
 
 
 def test_language_of_held_out_texts(spark):
