@@ -7,25 +7,30 @@ Each set is listed under its largest parts; a passage that many documents share
 rarely fills such a part, and so brings no long lists.
 
 Answers.  All sets listed together with the same first set meet in one group,
-where each is kept as its difference to one reference set.  How far two sets are
-apart follows from their differences alone, which are short where sets are
-similar, and index lists in order of size let a set skip those too small for it.
-Large groups are compared in pairs of blocks.
+where each is kept as its difference to one reference set.  Index lists name the
+sets that differ in a shingle, in order of size, so a set starts every list at the first
+position that is large enough for it.  What it shares with all others is derived from
+the answers of the most similar set before it: only the lists of the shingles in which
+the two differ are read.  Large groups are compared in pairs of blocks.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import Groups, components
-from ledgerlens.llm.hashing import mix, slices, word_hashes
+from ledgerlens.llm.hashing import mix, slices, spread, word_hashes
 from ledgerlens.llm.store import stored
 
+#: Bytes of sets that a task sends at a time.
+SENT_BYTES = 1 << 24
 #: Sets of fewer shingles use every shingle as a part of its own.
 SMALL = 32
 #: Members of a group that are compared at a time.
@@ -83,6 +88,13 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The smallest shingle hash of each of 16 shares of a set; similar sets agree in most."""
+    least = np.full(16, np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(least, (shingles & np.uint64(15)).astype(np.int64), shingles)
+    return least
+
+
 def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between positions of ``sets`` that connect all sets at least ``percent`` similar."""
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -90,22 +102,34 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     reference = sets[order[len(order) // 2]]
     apart = [np.setxor1d(sets[i], reference, assume_unique=True) for i in order]
     far = np.array([len(x) for x in apart])
-    # Index lists of the differences: positions in order of size.
-    owner = np.repeat(np.arange(len(sets)), far)
-    item = np.unique(np.concatenate(apart), return_inverse=True)[1]
-    by_item = np.argsort(item, kind="stable")
-    listed = owner[by_item]
-    start = np.searchsorted(item[by_item], np.arange(item.max(initial=-1) + 2))
-    ends = np.r_[0, np.cumsum(far)]
-    groups = Groups(len(sets))
-    for i in range(1, len(sets)):
+    # Index lists of the differences: one run of keys per shingle, positions in order of size.
+    n, ends = len(sets), np.r_[0, np.cumsum(far)]
+    item = np.unique(np.concatenate(apart), return_inverse=True)[1].astype(np.int64)
+    index = np.sort(item * n + np.repeat(np.arange(n), far))
+    sketch = np.array([_sketch(sets[i]) for i in order])
+    shared, answered = np.zeros((n, n), np.int32), np.zeros(n, bool)
+    groups = Groups(n)
+
+    def count(items: np.ndarray, least: int) -> np.ndarray:
+        """How many of ``items`` each set differs in; positions before ``least`` are skipped."""
+        first, last = np.searchsorted(index, items * n + least), np.searchsorted(index, items * n + n)
+        return np.bincount(index[spread(first, last - first)] % n, minlength=n).astype(np.int32)
+
+    for i in range(1, n):
         least = int(np.searchsorted(size, -(-percent * size[i] // 100)))
         if least >= i or (groups.of[least:i] == groups.of[i]).all():
             continue
-        lists = item[ends[i] : ends[i + 1]]
-        runs = [listed[start[k] : start[k + 1]] for k in lists.tolist()]
-        shared = np.bincount(np.concatenate(runs), minlength=i)[least:i] if runs else 0
-        both = (size[least:i] + size[i] - (far[least:i] + far[i] - 2 * shared)) // 2
+        own = item[ends[i] : ends[i + 1]]
+        like = int(((sketch[:i] == sketch[i]).sum(1) * answered[:i]).argmax())
+        known = item[ends[like] : ends[like + 1]]
+        new, gone = np.setdiff1d(own, known, assume_unique=True), np.setdiff1d(known, own, assume_unique=True)
+        # Sizes only grow, so the answers of the set before reach back far enough.
+        if answered[like] and len(new) + len(gone) < len(own):
+            shared[i] = shared[like] + count(new, least) - count(gone, least)
+        else:
+            shared[i] = count(own, least)
+        answered[i] = True
+        both = (size[least:i] + size[i] - (far[least:i] + far[i] - 2 * shared[i, least:i])) // 2
         groups.link(i, least + np.flatnonzero(100 * both >= percent * (size[least:i] + size[i] - both)))
     return [(int(order[i]), int(order[j])) for i, j in groups.links]
 
@@ -197,10 +221,12 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), width)], pa.large_binary())
             meetings = batch.column("meetings")
             row = pa.array(np.repeat(np.arange(len(batch)), meetings.value_lengths().to_numpy(zero_copy_only=False)))
-            for at in range(0, len(row), 2000):
-                part = row.slice(at, 2000)
+            size = np.cumsum(pa.compute.binary_length(sets).to_numpy()[row.to_numpy()] + 1)
+            ends = np.r_[np.flatnonzero(np.diff(size // SENT_BYTES)) + 1, len(row)]
+            for at, end in itertools.pairwise([0, *ends.tolist()]):
+                part = row.slice(at, end - at)
                 yield pa.RecordBatch.from_arrays(
-                    [meetings.flatten().slice(at, 2000), batch.column("doc_id").take(part), sets.take(part).cast(pa.binary())],
+                    [meetings.flatten().slice(at, end - at), batch.column("doc_id").take(part), sets.take(part).cast(pa.binary())],
                     names=["meeting", "doc", "shingles"],
                 )
 
