@@ -20,8 +20,9 @@ from ledgerlens.llm.store import stored
 
 
 def _with_text(docs: DataFrame, text: str) -> DataFrame:
-    """The input rows in ``row`` with the column ``text`` as their new text."""
-    return docs.select("row.*", F.col(text).alias("new_text")).withColumns({"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}).drop("new_text")
+    """The input rows in ``row`` with the column ``text`` as their new text, whatever their other columns are called."""
+    new = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
+    return docs.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.schema["row"].dataType.names])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
