@@ -184,7 +184,7 @@ def user_revenue_summary(shop_orders: DataFrame, user_actions: DataFrame, produc
         user_actions.where(F.col("order_id").isNotNull())
         .select("user_id", "order_id")
         .distinct()
-        .join(kept_orders(shop_orders, user_actions).select("order_id"), "order_id")
+        .join(kept_orders(shop_orders, user_actions, ("creation_time",)).select("order_id"), "order_id")
         .join(order_values(shop_orders, products), "order_id", "left")
         .groupBy("user_id")
         .agg(
