@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import active_periods, baskets, settlement
+from ledgerlens.operators import active_periods, baskets, customers, demand, profit, settlement
 from ledgerlens.operators import costs as cost_ops
 from ledgerlens.operators import orders as order_ops
 from ledgerlens.operators import products as product_ops
@@ -494,3 +494,22 @@ def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
     state = f"{work_root(spark)}/user_sketches/{store.files_digest(spark, table_path(folder, 'user_actions'))}"
     active_periods.add_events(spark, state, "all", actions)
     return active_periods.rolling_active_users(spark, state)
+
+
+def customer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paying customer by how recently, how often and for how much they ordered."""
+    t = tables(spark, folder)
+    return customers.customer_scores(t.shop_orders, t.user_actions, t.products)
+
+
+def courier_demand_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders out with couriers at the same time in each hour."""
+    return demand.courier_demand_hourly(read_table(spark, folder, "courier_actions"))
+
+
+def product_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product earns after VAT and its part of all costs."""
+    t = tables(spark, folder)
+    taxes = tax_ops.product_vat(t.products, t.vat_rates, R.default_vat)
+    costs = cost_ops.daily_costs(t.courier_actions, t.user_actions, t.tariffs, R.delivery_fee, R.min_deliveries)
+    return profit.product_profit(t.shop_orders, t.user_actions, taxes, costs)
