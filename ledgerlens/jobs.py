@@ -7,9 +7,11 @@ business rules.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import active_periods, baskets, customers, demand, profit, settlement
 from ledgerlens.operators import costs as cost_ops
@@ -513,3 +515,11 @@ def product_profit(spark: SparkSession, folder: str) -> DataFrame:
     taxes = tax_ops.product_vat(t.products, t.vat_rates, R.default_vat)
     costs = cost_ops.daily_costs(t.courier_actions, t.user_actions, t.tariffs, R.delivery_fee, R.min_deliveries)
     return profit.product_profit(t.shop_orders, t.user_actions, taxes, costs)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast units of every product on the last seven days of orders, beside what was sold."""
+    t = tables(spark, folder)
+    last = t.shop_orders.agg(F.max("creation_time")).first()[0]
+    start = last and last.date() - dt.timedelta(days=6)
+    return demand.product_demand_forecast(t.shop_orders, t.user_actions, t.products, start)

@@ -8,10 +8,11 @@ import random
 
 import pytest
 
+from ledgerlens import jobs
 from ledgerlens.operators import costs, customers, demand, profit, tax
 from ledgerlens.rules import DEFAULT_RULES as R
 from ledgerlens.sources.tables import SCHEMAS
-from tests.shop_fixture import day, dec, shop_tables
+from tests.shop_fixture import day, dec, rows, shop_tables
 
 T = dt.datetime
 
@@ -80,3 +81,41 @@ def test_product_profit(spark):
         5: (1, dec("3.00"), dec("0.50")),
     }
     assert all(r["profit"] == pytest.approx(float(r["revenue"] - r["tax"]) - r["costs"]) for r in got.values())
+
+
+def test_expected_days_follow_trend_and_weekday(spark):
+    """Made-up totals: a steady rise, Mondays a tenth above it, one day with a fraction of its orders."""
+    totals = {n: (1000 + 10 * n) * (1.1 if n % 7 == 0 else 1) for n in range(28)} | {15: 300}
+    first = day("2022-08-01")
+    table = spark.createDataFrame([(first + dt.timedelta(n), round(u)) for n, u in totals.items()], "date date, units long")
+    got = demand.expected_days(table, first + dt.timedelta(28), 7).orderBy("date").collect()
+    expected = [(1000 + 10 * n) * (1.1 if n % 7 == 0 else 1) for n in range(28, 35)]
+    assert [r["part"] * sum(map(round, totals.values())) for r in got] == pytest.approx(expected, rel=0.02)
+
+
+def test_forecast_ignores_later_rows(spark):
+    """Order 101 is cancelled after the start; products 6 and 99 are never sold and not in the catalogue."""
+    shop, users, couriers = rows()
+    start = day("2022-08-31")
+    t = shop_tables(spark, shop, users, couriers)
+    early = shop_tables(spark, shop[:4], [*users[:5], (1, 101, "cancel_order", T(2022, 9, 1))], couriers)
+    got, same = (
+        {(r["date"], r["product_id"]): (r["forecast_units"], r["units"]) for r in demand.product_demand_forecast(x.shop_orders, x.user_actions, x.products, start).collect()}
+        for x in (t, early)
+    )
+    assert len(got) == 7 * 6 and {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in same.items()}
+    assert got[start, 2][1] == 1 and got[day("2022-09-02"), 4][1] == 2 and got[start, 6] == (0.0, 0)
+    assert got[start, 1][0] > 0 and sum(v[1] for v in same.values()) == 0
+    none = demand.product_demand_forecast(t.shop_orders, t.user_actions, t.products, day("2022-08-01"))
+    assert {r["forecast_units"] for r in none.collect()} == {0.0}
+    assert demand.product_demand_forecast(t.shop_orders, t.user_actions, t.products, None).count() == 0
+
+
+def test_forecast_beats_last_week(spark, data_root):
+    """Squared errors are at most 60 percent of those of repeating each product's units of a week before."""
+    forecast = jobs.product_demand_forecast(spark, f"{data_root}/sf0.01").toPandas()
+    sold = jobs.product_daily_revenue(spark, f"{data_root}/sf0.01").select("date", "product_id", "units").toPandas()
+    sold = {(d, p): u for d, p, u in sold.itertuples(index=False)}
+    week_before = [sold.get((d - dt.timedelta(7), p), 0) for d, p in zip(forecast["date"], forecast["product_id"], strict=True)]
+    errors = ((forecast["forecast_units"] - forecast["units"]) ** 2).sum()
+    assert errors <= 0.6 * ((week_before - forecast["units"]) ** 2).sum()
