@@ -69,8 +69,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a model that has not seen a tenth of them."""
-    docs = _table(spark, folder, "documents", "doc_id", "text").withColumn("learn", _part(10) != 0)
-    scored = scoring.score_texts(docs)
+    docs = _table(spark, folder, "documents", "doc_id", "text")
+    scored = scoring.score_texts(docs, scoring.learn_pairs(docs.where(_part(10) != 0)))
     return scored.select("doc_id", (_part(10) == 0).alias("held_out"), *scored.columns[1:])
 
 

@@ -1,24 +1,27 @@
-"""Score texts with a language model of word pairs learned from the corpus.
+"""Score texts with a language model of word pairs learned from a corpus.
 
-All counts are exact: groups of documents ask for the counts of the words and pairs they
-hold.  Counts are dealt out by hash, so no worker needs the whole model, however many
-distinct pairs the corpus has.
+The model counts words exactly and word pairs in a log-frequency Bloom filter.  Both are
+dealt out by hash to as many parts as the corpus needs, kept as a table.  A text's words
+and pairs are sent to the parts that may hold them, so no worker needs the whole model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.count_filter import STEPS, build_filter, probe_filter
 from ledgerlens.llm.hashing import from_six_bytes, mix, six_bytes, slices, word_hashes
+from ledgerlens.llm.store import stored
 
 #: Closes every text; also what the first word follows.
 END = np.uint64(1)
-#: Text that one group of documents, and one round of counting, holds.
+#: Text behind one group of documents or one part of a model, and behind one round of counting.
 GROUP_BYTES = 4_000_000
 COUNT_BYTES = 16_000_000
 #: Weights of the word-pair part that a text is tried with.
@@ -58,8 +61,31 @@ def unpack_counts(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
-def count_words(texts: DataFrame, parts: int) -> tuple[int, int]:
-    """Number of tokens and of distinct ones in all ``texts`` (``text``)."""
+@dataclass(frozen=True)
+class PairModel:
+    """A stored model: its ``parts`` (part, words, counts, pairs), how many there are, and the tokens and distinct words learned."""
+
+    parts: DataFrame
+    n_parts: int
+    tokens: int
+    distinct: int
+
+
+def _parts_for(texts: DataFrame) -> int:
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(1, -(-size // GROUP_BYTES))
+
+
+def _summed(codes: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in ascending order, with their counts added up."""
+    found, place = np.unique(from_six_bytes(b"".join(codes)), return_inverse=True)
+    return found, np.bincount(place, np.concatenate([np.zeros(0), *map(unpack_counts, counts)]), len(found)).astype(np.int64)
+
+
+def learn_pairs(texts: DataFrame) -> PairModel:
+    """Count the words and word pairs of all ``texts`` (``text``; null is empty) and store the model."""
+    parts = _parts_for(texts)
+    kinds = ("words", "word_counts", "pairs", "pair_counts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.Array] = []
@@ -67,10 +93,14 @@ def count_words(texts: DataFrame, parts: int) -> tuple[int, int]:
         def counted() -> pa.RecordBatch:
             tokens, _ = tokens_of(pa.concat_arrays(waiting))
             waiting.clear()
-            codes, n = np.unique(tokens, return_counts=True)
-            order, bounds, found = by_bucket(codes, parts)
-            rows = [(part, six_bytes(codes[i]), int(n[i].sum())) for part, i in zip(found, np.split(order, bounds), strict=True)]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["part", "codes", "tokens"])
+            rows: dict[int, list[bytes]] = {}
+            for kind, keys in enumerate((tokens, pairs_of(tokens))):
+                codes, n = np.unique(keys, return_counts=True)
+                order, bounds, found = by_bucket(codes, parts)
+                for part, i in zip(found, np.split(order, bounds), strict=True):
+                    rows.setdefault(part, [b""] * 4)[2 * kind : 2 * kind + 2] = six_bytes(codes[i]), pack_counts(n[i])
+            columns = [pa.array(list(rows)), *(pa.array(c, pa.binary()) for c in zip(*rows.values(), strict=True))]
+            return pa.RecordBatch.from_arrays(columns, names=["part", *kinds])
 
         for batch in batches:
             for first in range(0, len(batch), 1000):
@@ -80,60 +110,74 @@ def count_words(texts: DataFrame, parts: int) -> tuple[int, int]:
         if waiting:
             yield counted()
 
-    def add_up(table: pa.Table) -> pa.Table:
-        distinct = np.unique(from_six_bytes(b"".join(table["codes"].to_pylist())))
-        return pa.table({"tokens": [sum(table["tokens"].to_pylist())], "distinct": [len(distinct)]})
+    def build(key: tuple, table: pa.Table) -> pa.Table:
+        rows = table.to_pydict()
+        words, counts = _summed(rows["words"], rows["word_counts"])
+        pairs = build_filter(*_summed(rows["pairs"], rows["pair_counts"]))
+        sums = {"tokens": [int(counts.sum())], "distinct": [len(words)]}
+        return pa.table({"part": [key[0].as_py()], "words": [six_bytes(words << np.uint64(16))], "counts": [pack_counts(counts)], "pairs": [pairs]} | sums)
 
-    counted = texts.select("text").mapInArrow(count, "part long, codes binary, tokens long").groupBy("part").applyInArrow(add_up, "tokens long, distinct long")
-    total = counted.agg(F.sum("tokens"), F.sum("distinct")).first()
-    return total[0] or 0, total[1] or 0
+    counted = texts.select("text").mapInArrow(count, "part long, words binary, word_counts binary, pairs binary, pair_counts binary")
+    model = stored(counted.groupBy("part").applyInArrow(build, "part long, words binary, counts binary, pairs binary, tokens long, distinct long"))
+    tokens, distinct = model.agg(F.sum("tokens"), F.sum("distinct")).first()
+    return PairModel(model.drop("tokens", "distinct"), parts, tokens or 0, distinct or 0)
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
-    """Score every row of ``docs`` (``doc_id, text, learn``) with a model of the rows marked ``learn``.
+def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
+    """Score every row of ``docs`` (``doc_id, text``) with ``model``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.  Tokens are
     words without white space, A-Z lower-cased, and one end per text; ``base_score`` sums
     log10 of their smoothed frequencies.  ``score`` is log10 of the text's probability
     when each token is drawn, with a weight unknown but equal throughout the text, from
     the words seen after the one before it or else by frequency.  A null or empty text
-    is its end alone; a null ``learn`` counts as false.  An empty table gives no rows.
+    is its end alone; repeated rows are scored each.  An empty table gives no rows, and
+    a model of no texts knows no token.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, -(-size // GROUP_BYTES))
-    total, distinct = count_words(docs.where("learn"), min(4096, 2 * groups))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
+    groups, parts = _parts_for(docs), model.n_parts
+    total, distinct = model.tokens, model.distinct
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     grouped = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
 
-    def ask(key: tuple, documents: pa.Table) -> pa.Table:
-        """The group's distinct words and pairs with their counts in texts to learn from."""
+    def codes_of(documents: pa.Table) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """The group's tokens, where each text begins, and its distinct words and pairs with their places."""
         tokens, at = tokens_of(documents["text"].combine_chunks())
-        codes, place = np.unique(np.r_[tokens, pairs_of(tokens)], return_inverse=True)
-        learned = np.repeat(documents["learn"].to_numpy(), np.diff(at))
-        counts = np.bincount(place, np.r_[learned, learned], len(codes))
-        order, bounds, buckets = by_bucket(codes, groups)
-        parts = np.split(order, bounds)
-        columns = [buckets, [key[0].as_py()] * len(parts), [six_bytes(codes[p]) for p in parts], [pack_counts(counts[p]) for p in parts]]
-        return pa.table(dict(zip(("bucket", "group", "codes", "counts"), map(pa.array, columns), strict=True)))
-
-    def answer(asked: pa.Table) -> pa.Table:
-        """The same rows with counts over all groups, in the order of the codes asked for."""
-        codes = [from_six_bytes(x) for x in asked["codes"].to_pylist()]
-        counts = np.concatenate([unpack_counts(x) for x in asked["counts"].to_pylist()])
-        _, place = np.unique(np.concatenate(codes), return_inverse=True)
-        totals = np.bincount(place, counts)[place]
-        parts = np.split(totals, np.cumsum([len(c) for c in codes])[:-1])
-        return asked.select(["group", "bucket"]).append_column("counts", pa.array([pack_counts(p) for p in parts], pa.binary()))
+        return tokens, at, [np.unique(keys, return_inverse=True) for keys in (tokens, pairs_of(tokens))]
+
+    def ask(key: tuple, documents: pa.Table) -> pa.Table:
+        asked: dict[int, list[bytes]] = {}
+        for kind, (codes, _) in enumerate(codes_of(documents)[2]):
+            order, bounds, found = by_bucket(codes, parts)
+            for part, i in zip(found, np.split(order, bounds), strict=True):
+                asked.setdefault(part, [b"", b""])[kind] = six_bytes(codes[i])
+        words, pairs = zip(*asked.values(), strict=True)
+        return pa.table({"part": list(asked), "group": [key[0].as_py()] * len(asked), "words": pa.array(words, pa.binary()), "pairs": pa.array(pairs, pa.binary())})
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        """For each group the counts of its words and the steps of its pairs, in the order asked for."""
+        part = held.to_pylist()[0] if len(held) else {"words": b"", "counts": b"", "pairs": bytes(8)}
+        words = np.r_[from_six_bytes(part["words"]), np.uint64(2**64 - 1)]
+        counts = np.r_[unpack_counts(part["counts"]), 0]
+
+        def count(codes: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(words, codes)
+            return np.where(words[at] == codes, counts[at], 0)
+
+        known = [pack_counts(count(from_six_bytes(x))) for x in asked["words"].to_pylist()]
+        steps = [probe_filter(part["pairs"], from_six_bytes(x)).tobytes() for x in asked["pairs"].to_pylist()]
+        return asked.select(["group", "part"]).append_column("counts", pa.array(known, pa.binary())).append_column("steps", pa.array(steps, pa.binary()))
 
     def score(documents: pa.Table, answered: pa.Table) -> pa.Table:
-        tokens, at = tokens_of(documents["text"].combine_chunks())
-        codes, place = np.unique(np.r_[tokens, pairs_of(tokens)], return_inverse=True)
-        counts = np.zeros(len(codes), np.int64)
-        counts[by_bucket(codes, groups)[0]] = np.concatenate([unpack_counts(x) for x in answered.sort_by("bucket")["counts"].to_pylist()])
-        seen, paired = np.split(counts[place], 2)
+        _, at, ((words, word_at), (pairs, pair_at)) = codes_of(documents)
+        answered = answered.sort_by("part")
+        counts, steps = np.zeros(len(words), np.int64), np.zeros(len(pairs), np.uint8)
+        counts[by_bucket(words, parts)[0]] = np.concatenate([unpack_counts(x) for x in answered["counts"].to_pylist()])
+        steps[by_bucket(pairs, parts)[0]] = np.frombuffer(b"".join(answered["steps"].to_pylist()), np.uint8)
+        seen, paired = counts[word_at], STEPS[steps][pair_at]
         base = np.log10((seen + 0.1) / (total + 0.1 * (distinct + 1)))
-        # Texts follow one another's ends, and the last token is an end.
-        together = paired / np.maximum(np.roll(seen, 1), 1)
+        # Texts follow one another's ends, and the last token is an end.  A false match may not exceed the word before it.
+        before = np.roll(seen, 1)
+        together = np.minimum(paired, before) / np.maximum(before, 1)
         single = 10.0**base
         tried = np.stack([np.add.reduceat(np.log10((1 - w) * single + w * together), at[:-1]) for w in PAIR_WEIGHTS])
         best = tried.max(axis=0)
@@ -148,10 +192,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             }
         )
 
-    answered = (
-        grouped.groupBy("group").applyInArrow(ask, "bucket long, group long, codes binary, counts binary")
-        .groupBy("bucket").applyInArrow(answer, "group long, bucket long, counts binary")
-    )
+    asked = grouped.groupBy("group").applyInArrow(ask, "part long, group long, words binary, pairs binary")
+    answered = asked.groupBy("part").cogroup(model.parts.groupBy("part")).applyInArrow(answer, "group long, part long, counts binary, steps binary")
     return grouped.groupBy("group").cogroup(answered.groupBy("group")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import line_dedup, packing, piece_encoding, quality, repeats, scoring, set_join
+from ledgerlens.llm import count_filter, line_dedup, packing, piece_encoding, quality, repeats, scoring, set_join
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SPACE = "[\x20\x09-\x0d]+"
@@ -180,7 +180,8 @@ def test_scores(docs, rows, nothing, monkeypatch, group_bytes):
             for pair in itertools.pairwise([None, *words(text), None]):
                 pairs[pair] = pairs.get(pair, 0) + 1
     total = sum(counts.values())
-    got = {r["doc_id"]: r for r in scoring.score_texts(docs.selectExpr("doc_id", "text", "doc_id % 4 <> 0 learn")).collect()}
+    got = {r["doc_id"]: r for r in scoring.score_texts(docs, scoring.learn_pairs(docs.where("doc_id % 4 <> 0"))).collect()}
+    above = []
     for doc, text in rows:
         if doc is not None:
             seen = [counts.get(w, 0) for w in [*words(text), None]]
@@ -189,11 +190,35 @@ def test_scores(docs, rows, nothing, monkeypatch, group_bytes):
             assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(seen), sum(c > 0 for c in seen), total)
             assert r["base_score"] == pytest.approx(base) and r["score"] <= 0
             single = [(c + 0.1) / (total + 0.1 * (len(counts) + 1)) for c in seen]
-            after = [pairs.get(p, 0) / max(counts.get(p[0], 0), 1) for p in itertools.pairwise([None, *words(text), None])]
+            after = [rounded_down(pairs.get(p, 0)) / max(counts.get(p[0], 0), 1) for p in itertools.pairwise([None, *words(text), None])]
             tried = np.array([sum(np.log10((1 - w) * s + w * a) for s, a in zip(single, after, strict=True)) for w in scoring.PAIR_WEIGHTS])
-            assert r["score"] == pytest.approx(tried.max() + np.log10(np.mean(10.0 ** (tried - tried.max()))))
+            above.append(r["score"] - (tried.max() + np.log10(np.mean(10.0 ** (tried - tried.max())))))
+    # The filter never counts too low, and seldom too high.
+    assert min(above) > -1e-6 and np.mean(np.array(above) < 1e-6) > 0.9
     assert sum(r["score"] for r in got.values()) > sum(r["base_score"] for r in got.values())
-    assert scoring.score_texts(nothing.selectExpr("doc_id", "text", "true learn")).count() == 0
+    assert scoring.score_texts(nothing, scoring.learn_pairs(docs)).count() == 0
+    unknown = scoring.score_texts(docs, scoring.learn_pairs(nothing)).collect()
+    assert len(unknown) == len(rows) and all((r["n_known"], r["train_tokens"]) == (0, 0) for r in unknown)
+
+
+def test_count_filter():
+    """Made-up keys and counts; absent keys are rarely found, and held ones never counted too low."""
+    rng = np.random.default_rng(5)
+    keys = np.unique(rng.integers(0, 1 << 48, 40_000, np.uint64))
+    counts = np.maximum(1, rng.pareto(0.8, len(keys)).astype(np.int64))
+    half = len(keys) // 2
+    data = count_filter.build_filter(keys[:half], counts[:half])
+    found = count_filter.STEPS[count_filter.probe_filter(data, keys)]
+    exact = np.array([rounded_down(int(c)) for c in counts[:half]])
+    assert (found[:half] >= exact).all() and (found[:half] == exact).mean() > 0.998
+    assert (found[half:] > 0).mean() < 0.002
+    assert count_filter.probe_filter(count_filter.build_filter(keys[:0], counts[:0]), keys).max() == 0
+
+
+def rounded_down(count: int) -> int:
+    """The largest of 0, 1, 2, 3, 4, 6, 8, 12, ... up to ``count``."""
+    power = 1 << max(count.bit_length() - 1, 0)
+    return 0 if not count else power + power // 2 if power > 1 and count >= power + power // 2 else power
 
 
 def test_quality_measures(docs, rows, nothing):
