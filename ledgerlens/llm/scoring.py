@@ -7,7 +7,7 @@ and pairs are sent to the parts that may hold them, so no worker needs the whole
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -159,12 +159,17 @@ def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
         words = np.r_[from_six_bytes(part["words"]), np.uint64(2**64 - 1)]
         counts = np.r_[unpack_counts(part["counts"]), 0]
 
+        def for_each(asked_for: list[bytes], look_up: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
+            """Look up every distinct code once, and hand the results out to the groups."""
+            codes, place = np.unique(from_six_bytes(b"".join(asked_for)), return_inverse=True)
+            return np.split(look_up(codes)[place], np.cumsum([len(x) // 6 for x in asked_for])[:-1])
+
         def count(codes: np.ndarray) -> np.ndarray:
             at = np.searchsorted(words, codes)
             return np.where(words[at] == codes, counts[at], 0)
 
-        known = [pack_counts(count(from_six_bytes(x))) for x in asked["words"].to_pylist()]
-        steps = [probe_filter(part["pairs"], from_six_bytes(x)).tobytes() for x in asked["pairs"].to_pylist()]
+        known = [pack_counts(x) for x in for_each(asked["words"].to_pylist(), count)] if len(asked) else []
+        steps = [x.tobytes() for x in for_each(asked["pairs"].to_pylist(), lambda codes: probe_filter(part["pairs"], codes))] if len(asked) else []
         return asked.select(["group", "part"]).append_column("counts", pa.array(known, pa.binary())).append_column("steps", pa.array(steps, pa.binary()))
 
     def score(documents: pa.Table, answered: pa.Table) -> pa.Table:

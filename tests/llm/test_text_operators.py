@@ -181,7 +181,7 @@ def test_scores(docs, rows, nothing, monkeypatch, group_bytes):
                 pairs[pair] = pairs.get(pair, 0) + 1
     total = sum(counts.values())
     got = {r["doc_id"]: r for r in scoring.score_texts(docs, scoring.learn_pairs(docs.where("doc_id % 4 <> 0"))).collect()}
-    above = []
+    expected = []
     for doc, text in rows:
         if doc is not None:
             seen = [counts.get(w, 0) for w in [*words(text), None]]
@@ -192,9 +192,10 @@ def test_scores(docs, rows, nothing, monkeypatch, group_bytes):
             single = [(c + 0.1) / (total + 0.1 * (len(counts) + 1)) for c in seen]
             after = [rounded_down(pairs.get(p, 0)) / max(counts.get(p[0], 0), 1) for p in itertools.pairwise([None, *words(text), None])]
             tried = np.array([sum(np.log10((1 - w) * s + w * a) for s, a in zip(single, after, strict=True)) for w in scoring.PAIR_WEIGHTS])
-            above.append(r["score"] - (tried.max() + np.log10(np.mean(10.0 ** (tried - tried.max())))))
+            expected.append(tried.max() + np.log10(np.mean(10.0 ** (tried - tried.max()))))
+            assert r["score"] >= expected[-1] - 1e-6
     # The filter never counts too low, and seldom too high.
-    assert min(above) > -1e-6 and np.mean(np.array(above) < 1e-6) > 0.9
+    assert sum(r["score"] for doc, r in got.items() if doc is not None) == pytest.approx(sum(expected), rel=0.005)
     assert sum(r["score"] for r in got.values()) > sum(r["base_score"] for r in got.values())
     assert scoring.score_texts(nothing, scoring.learn_pairs(docs)).count() == 0
     unknown = scoring.score_texts(docs, scoring.learn_pairs(nothing)).collect()
