@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import MONEY, zero_money
@@ -97,10 +97,15 @@ def consistency_checks(t: ShopTables, rules: Rules = DEFAULT_RULES) -> DataFrame
     return compare_figures(report_figures(t, rules))
 
 
-def run_consistency_checks(spark: SparkSession, t: ShopTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Evaluate the checks; raise ConsistencyError if any fails, else return their rows."""
-    rows = consistency_checks(t, rules).collect()
+def raise_on_failure(rows: list[Row]) -> None:
+    """Raise ConsistencyError naming every check in ``rows`` that did not pass."""
     failed = [r for r in rows if not r["passed"]]
     if failed:
         raise ConsistencyError("; ".join(f"{r['check_name']}: {r['detail']}" for r in failed))
+
+
+def run_consistency_checks(spark: SparkSession, t: ShopTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Evaluate the checks; raise ConsistencyError if any fails, else return their rows."""
+    rows = consistency_checks(t, rules).collect()
+    raise_on_failure(rows)
     return spark.createDataFrame(rows, "check_name string, passed boolean, detail string")
