@@ -364,7 +364,7 @@ def load_courier_actions(spark: SparkSession, folder: str) -> DataFrame:
 # Streams: each keeps its state (checkpoint and snapshot) under the shared work folder,
 # so running the job again continues from where the previous run stopped.  The layout
 # tag changes whenever the streaming plans change shape, as old checkpoints cannot resume them.
-STREAM_LAYOUT = "streams-v3"
+STREAM_LAYOUT = "streams-v4"
 # Files of each table per micro-batch: a first run works through a long history in steps.
 MAX_FILES = 1000
 

@@ -1,4 +1,4 @@
-"""Keyed event state for the streaming reports that built-in operators cannot express.
+"""Keyed event state for streams of small, frequent micro-batches.
 
 Two per-day figures need per-key memory beyond de-duplication:
 
@@ -10,9 +10,8 @@ Two per-day figures need per-key memory beyond de-duplication:
 Both are folded by one ``applyInPandasWithState`` operator whose per-key state
 lives in Spark's state store (checkpointed with the query).  For every key the
 operator emits only the change it makes to per-day figures, as delta rows.
-Everything else in the streaming reports (orders, cancellations, acceptances,
-active days, active users) uses built-in streaming de-duplication and joins in
-the JVM.
+Each key costs a call of Python; :mod:`ledgerlens.streaming.streams` finds the same
+changes for all keys of a large micro-batch at once.
 """
 
 from __future__ import annotations

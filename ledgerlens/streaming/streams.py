@@ -1,47 +1,65 @@
 """Streaming versions of the daily reports.
 
-Each job reads the event tables as file streams (in file order, late rows
-included) and turns them into signed per-day changes ("deltas"):
-
-* built-in streaming operators do most of the work in the JVM: de-duplication
-  of re-sent orders, of cancellations, of active days and of (day, user) pairs,
-  and an inner stream-stream join of orders with cancellations that emits each
-  cancelled order once, whichever arrives last, so late cancellations restate
-  the order's creation day;
-* a keyed ``applyInPandasWithState`` fold (:mod:`ledgerlens.streaming.state`)
-  handles the courier-day bonus threshold and users' first days.
-
-An idempotent ``foreachBatch`` sink adds each micro-batch's deltas to a
-snapshot table per day (and, for units sold, product), written as a new version per batch; a batch id at or
-below the committed one is skipped, so a micro-batch replayed after a failure
-is never counted twice, and the checkpoint makes a restarted query continue
+Each job reads its event tables as file streams (in file order, late rows
+included).  Every micro-batch is appended to an event log that keeps the few
+columns the reports need, and turned into signed per-day changes ("deltas") by
+joining and grouping its events with those logged before: a late cancellation
+takes its order off the order's creation day, a late delivery can lift a
+courier-day over the bonus threshold, a late earlier action moves a user's first day.
+
+The history is thus kept in files, not in the memory of the executors, and each
+micro-batch reads it once per figure.  That suits large, infrequent micro-batches;
+for small and frequent ones :mod:`ledgerlens.streaming.state` folds single keys.
+
+The deltas are added to a snapshot table per day (and, for units sold, product).  A
+batch id at or below the committed one is skipped, so a micro-batch replayed after a
+failure is never counted twice, and the checkpoint makes a restarted query continue
 where it stopped.  Prices, VAT rates and tariffs apply when a report is read from
 the snapshot, so a changed price restates every day alike.
 
-With ``trigger(availableNow=True)`` a job processes everything present and
-stops; the same plans run continuously with a processing-time trigger.
+With ``trigger(availableNow=True)`` a job processes everything present and stops.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from decimal import Decimal
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
 from ledgerlens.functions.dates import day
 from ledgerlens.functions.money import MONEY, zero_money
 from ledgerlens.operators.costs import with_tariffs
-from ledgerlens.operators.orders import ACCEPT, CANCEL, DELIVER
+from ledgerlens.operators.orders import ACCEPT, CANCEL, DELIVER, distinct_orders
 from ledgerlens.operators.tax import product_vat
 from ledgerlens.plans.reports import gross_profit_from
 from ledgerlens.rules import DEFAULT_RULES, Rules
 from ledgerlens.sources import store
 from ledgerlens.sources.tables import SCHEMAS
-from ledgerlens.streaming.state import DELTA_FIELDS, delta_columns, event_columns, fold_events
+from ledgerlens.streaming.merge import read_manifest
+from ledgerlens.streaming.state import DELTA_FIELDS, delta_columns
 
 SNAPSHOT_SCHEMA = "date date, product_id long, " + ", ".join(f"{f} long" for f in DELTA_FIELDS)
 
+EVENTS = StructType(
+    [
+        StructField("kind", StringType()),
+        StructField("order_id", LongType()),
+        StructField("actor", LongType()),
+        StructField("date", DateType()),
+        StructField("product_ids", ArrayType(LongType())),
+    ]
+)
+# Kinds of events beside the actions that count by name.
+ORDER, USER, OTHER = "order", "user", "other"
+
+#: The deltas that new events make, given the earlier ones.
+Figure = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A file stream needs a folder or glob; a single file becomes a glob matching only itself."""
@@ -57,120 +75,171 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
     return reader.parquet(stream_path(spark, path))
 
 
-# Per-day changes computed with built-in streaming operators
+# Events: what the reports need of each input row
+
+def events_of(kind: Column, rows: DataFrame, **values: Column) -> DataFrame:
+    """Project rows of one input onto the event log's columns (missing ones NULL)."""
+    return rows.select(
+        kind.alias("kind"),
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in EVENTS.fields[1:]],
+    )
+
+
+def order_events(orders: DataFrame) -> DataFrame:
+    return events_of(
+        F.lit(ORDER), orders, order_id=F.col("order_id"), date=day("creation_time"), product_ids=F.col("product_ids")
+    )
+
+
+def cancel_events(user_actions: DataFrame) -> DataFrame:
+    """Exact 'cancel_order' actions that name an order."""
+    cancels = user_actions.where((F.col("action") == CANCEL) & F.col("order_id").isNotNull())
+    return events_of(F.lit(CANCEL), cancels, order_id=F.col("order_id"))
+
+
+def user_events(user_actions: DataFrame) -> DataFrame:
+    return events_of(F.lit(USER), user_actions, actor=F.col("user_id"), date=day("time"))
+
+
+def courier_events(courier_actions: DataFrame) -> DataFrame:
+    """Every courier row; actions other than accepting and delivering only mark their day as active."""
+    kind = F.when(F.col("action").isin(ACCEPT, DELIVER), F.col("action")).otherwise(OTHER)
+    return events_of(kind, courier_actions, order_id=F.col("order_id"), actor=F.col("courier_id"), date=day("time"))
+
+
+# Per-day changes that the events of a new micro-batch make, given all earlier events
+
+def _of(events: DataFrame, *kinds: str) -> DataFrame:
+    return events.where(F.col("kind").isin(*kinds))
+
+
+def _cancels(events: DataFrame) -> DataFrame:
+    return _of(events, CANCEL).select("order_id").distinct()
+
+
+def _late_cancels(new: DataFrame, old: DataFrame) -> DataFrame:
+    return _cancels(new).join(_cancels(old), "order_id", "left_anti")
+
+
+def _both(new: DataFrame, old: DataFrame) -> DataFrame:
+    return new.withColumn("fresh", F.lit(True)).unionByName(old.withColumn("fresh", F.lit(False)))
+
 
-def order_deltas(orders: DataFrame, cancels: DataFrame) -> DataFrame:
+def order_deltas(new: DataFrame, old: DataFrame) -> DataFrame:
     """Signed unit changes of kept orders by creation day and product.
 
-    Re-sent copies are dropped by streaming de-duplication on ``order_id``.
-    Every distinct order adds its units once; the inner stream-stream join of
-    distinct orders with distinct cancellations emits each cancelled order
-    exactly once, whichever side arrives last, and takes its units away again.
+    An order counts when it is first seen, unless it is cancelled by then; a later
+    cancellation takes its units away again.
     """
-    distinct = orders.where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"]).select(
-        "order_id", day("creation_time").alias("date"), "product_ids"
-    )
-    signed = distinct.withColumn("sign", F.lit(1)).unionByName(
-        distinct.join(cancels, "order_id").withColumn("sign", F.lit(-1))
-    )
-    return delta_columns(signed.select(F.col("sign").alias("units"), "date", F.explode("product_ids").alias("product_id")))
 
+    def orders(events: DataFrame) -> DataFrame:
+        return distinct_orders(_of(events, ORDER), "date", "product_ids")
 
-def distinct_cancels(user_actions: DataFrame) -> DataFrame:
-    """Each cancelled order_id once (exact 'cancel_order', non-null id)."""
-    return (
-        user_actions.where((F.col("action") == CANCEL) & F.col("order_id").isNotNull())
-        .select("order_id")
-        .dropDuplicates(["order_id"])
+    added = (
+        orders(new)
+        .join(_of(old, ORDER).select("order_id"), "order_id", "left_anti")
+        .join(_cancels(new.unionByName(old)), "order_id", "left_anti")
     )
+    removed = orders(old).join(_late_cancels(new, old), "order_id", "left_semi")
+    signed = added.withColumn("units", F.lit(1)).unionByName(removed.withColumn("units", F.lit(-1)))
+    return delta_columns(signed.select("units", "date", F.explode("product_ids").alias("product_id")))
 
 
-def acceptance_deltas(courier_actions: DataFrame, cancels: DataFrame) -> DataFrame:
+def acceptance_deltas(new: DataFrame, old: DataFrame) -> DataFrame:
     """Signed acceptances of kept orders by acceptance day (every repeated row counts)."""
-    accepts = courier_actions.where(F.col("action") == ACCEPT).select("order_id", day("time").alias("date"))
+    added = _of(new, ACCEPT).join(_cancels(new.unionByName(old)), "order_id", "left_anti")
+    removed = _of(old, ACCEPT).join(_late_cancels(new, old), "order_id", "left_semi")
     return delta_columns(
-        accepts.select("date", F.lit(1).alias("accepted")).unionByName(
-            accepts.join(cancels, "order_id").select("date", F.lit(-1).alias("accepted"))
-        )
+        added.select("date", F.lit(1).alias("accepted")).unionByName(removed.select("date", F.lit(-1).alias("accepted")))
     )
 
 
-def active_day_deltas(courier_actions: DataFrame) -> DataFrame:
-    """One change per day with any courier activity."""
-    return delta_columns(
-        courier_actions.select(day("time").alias("date")).dropDuplicates(["date"]).withColumn("active", F.lit(1))
-    )
+def active_day_deltas(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Courier rows per day; a day with any is active."""
+    return delta_columns(_of(new, ACCEPT, DELIVER, OTHER).select("date", F.lit(1).alias("active")))
 
 
-def active_user_deltas(user_actions: DataFrame) -> DataFrame:
-    """One change per (day, user) first seen acting that day."""
-    return delta_columns(
-        user_actions.select(day("time").alias("date"), "user_id")
-        .dropDuplicates(["date", "user_id"])
-        .withColumn("users", F.lit(1))
+def delivery_deltas(new: DataFrame, old: DataFrame, min_deliveries: int) -> DataFrame:
+    """Deliveries per day, and one more bonus courier where a courier-day first reaches the minimum."""
+    courier_days = (
+        _both(_of(new, DELIVER), _of(old, DELIVER))
+        .groupBy("actor", "date")
+        .agg(F.count_if("fresh").alias("deliveries"), F.count_if(~F.col("fresh")).alias("before"))
+        .where(F.col("deliveries") > 0)
     )
+    reached = (F.col("before") < min_deliveries) & (F.col("before") + F.col("deliveries") >= min_deliveries)
+    return delta_columns(courier_days.withColumn("bonus_couriers", reached.cast("long")))
 
 
-# Events for the keyed Python fold
-
-def delivery_events(courier_actions: DataFrame) -> DataFrame:
-    return event_columns(
-        courier_actions.where(F.col("action") == DELIVER).select(
-            F.lit("courier_day").alias("kind"), F.col("courier_id").alias("k1"), day("time").alias("k2")
-        )
-    )
+def active_user_deltas(new: DataFrame, old: DataFrame) -> DataFrame:
+    """One change per (day, user) first seen acting that day."""
+    pairs = _both(_of(new, USER), _of(old, USER)).groupBy("date", "actor").agg(F.every("fresh").alias("first_seen"))
+    return delta_columns(pairs.where("first_seen").withColumn("users", F.lit(1)))
 
 
-def first_day_events(user_actions: DataFrame) -> DataFrame:
-    return event_columns(
-        user_actions.select(F.lit("user").alias("kind"), F.col("user_id").alias("k1"), day("time").alias("date"))
+def new_user_deltas(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Users by first day; a late row with an earlier day moves its user there."""
+    firsts = (
+        _both(_of(new, USER), _of(old, USER))
+        .groupBy("actor")
+        .agg(F.min(F.when(F.col("fresh"), F.col("date"))).alias("now"), F.min(F.when(~F.col("fresh"), F.col("date"))).alias("before"))
+        .where(F.col("before").isNull() | (F.col("now") < F.col("before")))
     )
+    arrives = F.struct(F.col("now").alias("date"), F.lit(1).alias("new_users"))
+    leaves = F.struct(F.col("before").alias("date"), F.lit(-1).alias("new_users"))
+    return delta_columns(firsts.select(F.inline(F.array(arrives, leaves))).where(F.col("date").isNotNull()))
 
 
 # Snapshot sink
 
-def _batch_of(version: str | None) -> int:
-    return -1 if version is None else int(version.split("-")[0][1:])
-
+def merge_events(spark: SparkSession, events: DataFrame, batch_id: int, table: str, figures: tuple[Figure, ...]) -> None:
+    """Log one micro-batch of events and add the changes it makes to the snapshot, once per batch id.
 
-def merge_deltas(deltas: DataFrame, batch_id: int, table: str) -> None:
-    """Add one micro-batch of deltas to the snapshot, once per batch id."""
-    spark = deltas.sparkSession
-    if batch_id <= _batch_of(store.current_version(spark, table)):
+    The manifest that names the log's folders and the snapshot is replaced last, so
+    a stop part-way leaves the state of the batch before.
+    """
+    m = read_manifest(spark, table)
+    if batch_id < m["batch"]:
         return
-    current = store.read_current(spark, table) or spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    merged = (
-        current.unionByName(deltas)
-        .groupBy("date", "product_id")
-        .agg(*[F.sum(f).cast("long").alias(f) for f in DELTA_FIELDS])
-    )
-    store.write_version(merged, table, tag=f"b{batch_id:012d}")
-
-
-def run_deltas(deltas: DataFrame, table: str, checkpoint: str) -> None:
-    """Run a stream of per-day deltas over everything available, merging it into ``table``."""
+    version = store.new_version_name(f"b{batch_id:012d}")
+    events.write.mode("errorifexists").parquet(f"{table}/events/{version}")
+    new = spark.read.schema(EVENTS).parquet(f"{table}/events/{version}")
+    logged = m.get("events", [])
+    old = spark.read.schema(EVENTS).parquet(*[f"{table}/events/{v}" for v in logged]) if logged else new.where(F.lit(False))
+    merged = reduce(DataFrame.unionByName, [figure(new, old) for figure in figures])
+    if "snapshot" in m:
+        merged = merged.unionByName(read_snapshot(spark, table))
+    sums = merged.groupBy("date", "product_id").agg(*[F.sum(f).cast("long").alias(f) for f in DELTA_FIELDS])
+    sums.write.mode("errorifexists").parquet(f"{table}/snapshot/{version}")
+    manifest = {"batch": batch_id + 1, "events": [*logged, version], "snapshot": version}
+    store.write_text(spark, f"{table}/{store.POINTER}", json.dumps(manifest))
+
+
+def run_events(spark: SparkSession, state_dir: str, events: list[DataFrame], *figures: Figure) -> str:
+    """Run streams of events over everything available; returns the table that holds their ``figures``."""
+    table = f"{state_dir}/table"
     query = (
-        deltas.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: merge_deltas(df, batch_id, table))
+        reduce(DataFrame.unionByName, events)
+        .writeStream.outputMode("append")
+        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        .foreachBatch(lambda df, batch_id: merge_events(spark, df, batch_id, table, figures))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return table
 
 
-def run_fold(events: DataFrame, table: str, checkpoint: str, min_deliveries: int) -> None:
-    """Run the keyed fold over everything available and merge its deltas into ``table``."""
-    run_deltas(delta_columns(fold_events(events, min_deliveries)), table, checkpoint)
+def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    version = read_manifest(spark, table).get("snapshot")
+    if version is None:
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{table}/snapshot/{version}")
 
 
-def snapshot(spark: SparkSession, *tables: str, by: tuple[str, ...] = ("date",)) -> DataFrame:
-    """Figures summed over one or more snapshot tables, per day unless ``by`` says otherwise."""
-    frames = [store.read_current(spark, t) or spark.createDataFrame([], SNAPSHOT_SCHEMA) for t in tables]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.groupBy(*by).agg(*[F.sum(f).cast("long").alias(f) for f in DELTA_FIELDS])
+def snapshot(spark: SparkSession, table: str, by: tuple[str, ...] = ("date",)) -> DataFrame:
+    """Figures of a snapshot table, per day unless ``by`` says otherwise."""
+    return read_snapshot(spark, table).groupBy(*by).agg(*[F.sum(f).cast("long").alias(f) for f in DELTA_FIELDS])
 
 
 # Report views over the snapshot
@@ -235,12 +304,9 @@ def stream_daily_revenue(
     max_files: int | None = None,
 ) -> DataFrame:
     """date, revenue of kept orders, kept current from order and user event streams."""
-    deltas = order_deltas(
-        read_stream(spark, orders_path, "shop_orders", max_files),
-        distinct_cancels(read_stream(spark, user_actions_path, "user_actions", max_files)),
-    )
-    table = f"{state_dir}/snapshot"
-    run_deltas(deltas, table, f"{state_dir}/checkpoint")
+    orders = order_events(read_stream(spark, orders_path, "shop_orders", max_files))
+    cancels = cancel_events(read_stream(spark, user_actions_path, "user_actions", max_files))
+    table = run_events(spark, state_dir, [orders, cancels], order_deltas)
     return sales_view(spark, table, products.select("product_id", F.col("price").alias("revenue"))).orderBy("date")
 
 
@@ -248,9 +314,8 @@ def stream_daily_active_users(
     spark: SparkSession, user_actions_path: str, state_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """date, unique_users kept current from the user event stream."""
-    deltas = active_user_deltas(read_stream(spark, user_actions_path, "user_actions", max_files))
-    table = f"{state_dir}/snapshot"
-    run_deltas(deltas, table, f"{state_dir}/checkpoint")
+    events = user_events(read_stream(spark, user_actions_path, "user_actions", max_files))
+    table = run_events(spark, state_dir, [events], active_user_deltas)
     return (
         snapshot(spark, table)
         .where(F.col("users") > 0)
@@ -261,9 +326,8 @@ def stream_daily_active_users(
 
 def stream_new_users(spark: SparkSession, user_actions_path: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """date, new_users kept current from the user event stream; late earlier rows move users."""
-    events = first_day_events(read_stream(spark, user_actions_path, "user_actions", max_files))
-    table = f"{state_dir}/snapshot"
-    run_fold(events, table, f"{state_dir}/checkpoint", DEFAULT_RULES.min_deliveries)
+    events = user_events(read_stream(spark, user_actions_path, "user_actions", max_files))
+    table = run_events(spark, state_dir, [events], new_user_deltas)
     return snapshot(spark, table).where(F.col("new_users") > 0).select("date", "new_users").orderBy("date")
 
 
@@ -276,9 +340,8 @@ def stream_courier_daily_costs(
     max_files: int | None = None,
 ) -> DataFrame:
     """date, deliveries, delivery_costs, bonus_couriers, bonus_costs from the courier stream."""
-    events = delivery_events(read_stream(spark, courier_actions_path, "courier_actions", max_files))
-    table = f"{state_dir}/snapshot"
-    run_fold(events, table, f"{state_dir}/checkpoint", rules.min_deliveries)
+    events = courier_events(read_stream(spark, courier_actions_path, "courier_actions", max_files))
+    table = run_events(spark, state_dir, [events], partial(delivery_deltas, min_deliveries=rules.min_deliveries))
     return courier_cost_view(snapshot(spark, table), tariffs, rules.delivery_fee).orderBy("date")
 
 
@@ -296,13 +359,11 @@ def stream_daily_costs(
     A cancellation takes its order's assembly costs off the acceptance day, however late it
     arrives.  Tariffs apply when the result is read.
     """
-    users = read_stream(spark, user_actions_path, "user_actions", max_files)
-    couriers = read_stream(spark, courier_actions_path, "courier_actions", max_files)
-    ledger = acceptance_deltas(couriers, distinct_cancels(users)).unionByName(active_day_deltas(couriers))
-    run_deltas(ledger, f"{state_dir}/ledger", f"{state_dir}/ledger_checkpoint")
-    run_fold(delivery_events(couriers), f"{state_dir}/couriers", f"{state_dir}/couriers_checkpoint", rules.min_deliveries)
-    snap = snapshot(spark, f"{state_dir}/ledger", f"{state_dir}/couriers")
-    return cost_parts_view(snap, tariffs, rules.delivery_fee).orderBy("date")
+    cancels = cancel_events(read_stream(spark, user_actions_path, "user_actions", max_files))
+    couriers = courier_events(read_stream(spark, courier_actions_path, "courier_actions", max_files))
+    deliveries = partial(delivery_deltas, min_deliveries=rules.min_deliveries)
+    table = run_events(spark, state_dir, [cancels, couriers], acceptance_deltas, active_day_deltas, deliveries)
+    return cost_parts_view(snapshot(spark, table), tariffs, rules.delivery_fee).orderBy("date")
 
 
 def stream_daily_gross_profit(
@@ -317,29 +378,16 @@ def stream_daily_gross_profit(
     rules: Rules = DEFAULT_RULES,
     max_files: int | None = None,
 ) -> DataFrame:
-    """The daily gross profit report, kept current from the three event streams.
-
-    Two queries share the input: one built from streaming de-duplication and
-    joins (units sold, assembly, active days), one keyed Python fold for the
-    courier-day bonus threshold.  Each keeps its own checkpoint and snapshot.
-    """
-
-    def users() -> DataFrame:
-        return read_stream(spark, user_actions_path, "user_actions", max_files)
-
-    def couriers() -> DataFrame:
-        return read_stream(spark, courier_actions_path, "courier_actions", max_files)
-
-    ledger = (
-        order_deltas(read_stream(spark, orders_path, "shop_orders", max_files), distinct_cancels(users()))
-        .unionByName(acceptance_deltas(couriers(), distinct_cancels(users())))
-        .unionByName(active_day_deltas(couriers()))
-    )
-    run_deltas(ledger, f"{state_dir}/ledger", f"{state_dir}/ledger_checkpoint")
-    run_fold(delivery_events(couriers()), f"{state_dir}/couriers", f"{state_dir}/couriers_checkpoint", rules.min_deliveries)
-    snap = snapshot(spark, f"{state_dir}/ledger", f"{state_dir}/couriers")
+    """The daily gross profit report, kept current from the three event streams."""
+    events = [
+        order_events(read_stream(spark, orders_path, "shop_orders", max_files)),
+        cancel_events(read_stream(spark, user_actions_path, "user_actions", max_files)),
+        courier_events(read_stream(spark, courier_actions_path, "courier_actions", max_files)),
+    ]
+    deliveries = partial(delivery_deltas, min_deliveries=rules.min_deliveries)
+    table = run_events(spark, state_dir, events, order_deltas, acceptance_deltas, active_day_deltas, deliveries)
     amounts = product_vat(products, vat_rates, rules.default_vat).select(
         "product_id", F.col("price").alias("revenue"), F.col("goods_tax").alias("tax")
     )
-    sales = sales_view(spark, f"{state_dir}/ledger", amounts)
-    return gross_profit_from(sales, costs_view(snap, tariffs, rules.delivery_fee))
+    sales = sales_view(spark, table, amounts)
+    return gross_profit_from(sales, costs_view(snapshot(spark, table), tariffs, rules.delivery_fee))

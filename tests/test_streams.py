@@ -203,3 +203,26 @@ def test_cost_parts_match_batch_after_restart(spark, scratch):
     assert got.columns == ["date", "fixed_costs", "delivery_costs", "assembly_costs", "bonus_costs", "costs"]
     assert bag(got) == bag(expected.select(got.columns))
     assert bag(run()) == bag(got)
+
+
+def _run(spark, folder, name):
+    shop, users, couriers = rows()
+    t = shop_tables(spark)
+    paths = {}
+    for table, data in (("shop_orders", shop), ("user_actions", users), ("courier_actions", couriers)):
+        paths[table] = f"{folder}/{table}"
+        write_chunks(paths[table], table, data, 1)
+    static = {"products": t.products, "vat_rates": t.vat_rates, "tariffs": t.tariffs}
+    return getattr(streams, name)(spark, *[paths[p] for p in STREAMED[name][0]], *[static[s] for s in STREAMED[name][1]], f"{folder}/state")
+
+
+STREAMED = {
+    "stream_daily_gross_profit": (["shop_orders", "user_actions", "courier_actions"], ["products", "vat_rates", "tariffs"]),
+}
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_history_is_kept_in_files_not_in_executor_memory(spark, scratch, name):
+    assert _run(spark, scratch, name).count() > 0
+    assert os.path.isdir(f"{scratch}/state/checkpoint/commits")
+    assert not os.path.exists(f"{scratch}/state/checkpoint/state")
