@@ -219,6 +219,7 @@ def _run(spark, folder, name):
 STREAMED = {
     "stream_daily_gross_profit": (["shop_orders", "user_actions", "courier_actions"], ["products", "vat_rates", "tariffs"]),
     "stream_daily_revenue": (["shop_orders", "user_actions"], ["products"]),
+    "stream_courier_daily_costs": (["courier_actions"], ["tariffs"]),
 }
 
 
