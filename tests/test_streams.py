@@ -220,6 +220,7 @@ STREAMED = {
     "stream_daily_gross_profit": (["shop_orders", "user_actions", "courier_actions"], ["products", "vat_rates", "tariffs"]),
     "stream_daily_revenue": (["shop_orders", "user_actions"], ["products"]),
     "stream_courier_daily_costs": (["courier_actions"], ["tariffs"]),
+    "stream_new_users": (["user_actions"], []),
 }
 
 
