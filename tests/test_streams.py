@@ -221,6 +221,7 @@ STREAMED = {
     "stream_daily_revenue": (["shop_orders", "user_actions"], ["products"]),
     "stream_courier_daily_costs": (["courier_actions"], ["tariffs"]),
     "stream_new_users": (["user_actions"], []),
+    "stream_daily_costs": (["user_actions", "courier_actions"], ["tariffs"]),
 }
 
 
