@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import day
 from ledgerlens.functions.money import MONEY, rounded_pct
+from ledgerlens.sources.store import input_bytes
 
 CREATE = "create_order"
 CANCEL = "cancel_order"
 ACCEPT = "accept_order"
 DELIVER = "deliver_order"
 
+#: Order files behind one partition of orders.  Grouping their units takes some hundred times as much memory.
+PARTITION_BYTES = 4_000_000
+
 
 def cancelled_order_ids(user_actions: DataFrame) -> DataFrame:
     """Distinct non-null ``order_id`` having a row with action exactly 'cancel_order'."""
@@ -47,6 +51,18 @@ def cancelled_orders(user_actions: DataFrame) -> DataFrame:
     )
 
 
+def by_order(orders: DataFrame) -> DataFrame:
+    """``orders`` partitioned by order_id, with more partitions for larger input.
+
+    Baskets are small when shuffled and large when their units are grouped, so the
+    memory of a task would otherwise grow with the table.  Where the session's cores
+    take less than ``PARTITION_BYTES`` each, adaptive execution chooses the number.
+    """
+    parts = -(-input_bytes(orders) // PARTITION_BYTES)
+    few = parts <= orders.sparkSession.sparkContext.defaultParallelism
+    return orders.repartition("order_id") if few else orders.repartition(parts, "order_id")
+
+
 def distinct_orders(shop_orders: DataFrame, *columns: str) -> DataFrame:
     """One row per order_id; re-sent copies are identical, so any copy is the order.
 
@@ -58,7 +74,7 @@ def distinct_orders(shop_orders: DataFrame, *columns: str) -> DataFrame:
     need a sort aggregate, as arrays are not hash-aggregation buffers).
     """
     wanted = shop_orders.select("order_id", *columns) if columns else shop_orders
-    return wanted.where(F.col("order_id").isNotNull()).repartition("order_id").distinct()
+    return by_order(wanted.where(F.col("order_id").isNotNull())).distinct()
 
 
 def exclude_cancelled(df: DataFrame, user_actions: DataFrame) -> DataFrame:

@@ -52,6 +52,16 @@ def files_digest(spark: SparkSession, *paths: str) -> str:
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Size of all files that ``df`` reads; 0 for a frame without files."""
+    spark = df.sparkSession
+    total = 0
+    for uri in df.inputFiles():
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(uri))
+        total += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+    return total
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Atomically replace a small text file (temporary file, then rename)."""
     fs, jpath, jvm = _fs(spark, path)
