@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens import jobs
 from ledgerlens.operators import orders as order_ops
 
 
@@ -24,3 +27,15 @@ def test_order_values_use_more_tasks_for_more_input(spark, many_orders):
     values = order_ops.order_values(many_orders, products)
     assert values.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
     assert values.agg(F.count("*"), F.sum("order_value")).first()[:] == (20_000, 300_000)
+
+
+NAMES = [
+    "order_value_quantiles",
+]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_jobs_over_units_size_their_partitions_by_the_input(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(order_ops, "PARTITION_BYTES", 500)
+    plan = getattr(jobs, name)(spark, str(Path(data_root) / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
