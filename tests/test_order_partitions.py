@@ -31,6 +31,7 @@ def test_order_values_use_more_tasks_for_more_input(spark, many_orders):
 
 NAMES = [
     "order_value_quantiles",
+    "unknown_product_items",
 ]
 
 
