@@ -37,6 +37,7 @@ NAMES = [
     "new_user_revenue_share",
     "new_users_revenue",
     "user_daily_revenue",
+    "order_contribution",
 ]
 
 
