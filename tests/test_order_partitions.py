@@ -38,6 +38,7 @@ NAMES = [
     "new_users_revenue",
     "user_daily_revenue",
     "order_contribution",
+    "customer_scores",
 ]
 
 
