@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import caps, language, quality, segmentation, url_lists
 from ledgerlens.llm.components import components
-from ledgerlens.llm.prefix_index import smallest_owner
+from ledgerlens.llm.prefix_index import places_by, smallest_owner
 
 
 @pytest.mark.parametrize(("n", "letters", "length"), [(300, 2, 5), (2000, 3, 9), (1500, 1, 50), (1, 2, 5)])
@@ -26,6 +26,23 @@ def test_smallest_owner(n, letters, length):
     assert all(found[i] == best[data[i : i + length]] for i in range(n - length + 1))
 
 
+def test_smallest_owner_tells_zero_bytes_from_the_end():
+    text = np.array([255, 0, 0, 0, 0, 0, 0, 0, 0, 97, 255, 0, 0, 255], np.uint8)
+    data = text.tobytes()
+    for length in range(1, 12):
+        found = smallest_owner(text, np.arange(len(text)), length)
+        assert all(found[i] == data.find(data[i : i + length]) for i in range(len(text) - length + 1))
+
+
+@pytest.mark.parametrize("bits", [40, 60])
+def test_places_are_sorted_along_with_numbers_that_leave_room(bits):
+    key = np.random.default_rng(bits).integers(0, 50, 3000).astype(np.uint64) << np.uint64(bits - 6)
+    places = places_by(key, bits)
+    assert sorted(places.tolist()) == list(range(3000)) and (np.diff(key[places].astype(np.int64)) >= 0).all()
+    if bits == 40:
+        assert places.tolist() == np.argsort(key, kind="stable").tolist()
+
+
 def test_transfer_matrices_find_the_best_path():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         vocabulary = segmentation.read_vocabulary(file.read())
