@@ -6,7 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import MONEY
-from ledgerlens.operators.orders import kept_units
+from ledgerlens.operators.orders import by_order, kept_units
+
+
+def unit_shares(shop_orders: DataFrame, user_actions: DataFrame, priced: DataFrame) -> DataFrame:
+    """date, product_id, units, share, order: each kept order's units per product of ``priced`` (product_id).
+
+    ``share`` is their part of the order's units; ``order`` is 1 in one row per order, else 0.
+    """
+    basket = Window.partitionBy("order_id")
+    units = (
+        kept_units(shop_orders, user_actions)
+        .groupBy("order_id", "date", "product_id")
+        .agg(F.count(F.lit(1)).alias("units"))
+        .join(priced, "product_id", "left_semi")
+    )
+    # Sorting baskets takes far more memory than their shuffled size tells.
+    return by_order(units).select(
+        "date",
+        "product_id",
+        "units",
+        (F.col("units") / F.sum("units").over(basket)).alias("share"),
+        (F.row_number().over(basket.orderBy("product_id")) == 1).cast("long").alias("order"),
+    )
 
 
 def product_profit(shop_orders: DataFrame, user_actions: DataFrame, product_taxes: DataFrame, daily_costs: DataFrame) -> DataFrame:
@@ -18,20 +40,7 @@ def product_profit(shop_orders: DataFrame, user_actions: DataFrame, product_taxe
     left out.
     """
     taxes = product_taxes.where("price is not null").select("product_id", "price", "goods_tax")
-    basket = Window.partitionBy("order_id")
-    lines = (
-        kept_units(shop_orders, user_actions)
-        .groupBy("order_id", "date", "product_id")
-        .agg(F.count(F.lit(1)).alias("units"))
-        .join(taxes.select("product_id"), "product_id", "left_semi")
-        .select(
-            "date",
-            "product_id",
-            "units",
-            (F.col("units") / F.sum("units").over(basket)).alias("share"),
-            (F.row_number().over(basket.orderBy("product_id")) == 1).cast("long").alias("order"),
-        )
-    )
+    lines = unit_shares(shop_orders, user_actions, taxes.select("product_id"))
     sold = lines.groupBy("date", "product_id").agg(*[F.sum(c).alias(c) for c in ("units", "share", "order")])
     per_order = (
         sold.groupBy("date")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.operators import orders as order_ops
+from ledgerlens.operators import profit
 
 
 @pytest.fixture
@@ -29,6 +30,15 @@ def test_order_values_use_more_tasks_for_more_input(spark, many_orders):
     assert values.agg(F.count("*"), F.sum("order_value")).first()[:] == (20_000, 300_000)
 
 
+def test_unit_shares_use_more_tasks_for_more_input(spark, many_orders):
+    actions = spark.createDataFrame([], "user_id long, order_id long, action string, time timestamp_ntz")
+    # The hint stands for a catalogue too large to broadcast, which takes orders apart.
+    priced = spark.createDataFrame([(1,)], "product_id long").hint("merge")
+    shares = profit.unit_shares(many_orders, actions, priced)
+    assert shares.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+    assert shares.agg(F.sum("units"), F.sum("share"), F.sum("order")).first()[:] == (30_000, 20_000, 20_000)
+
+
 NAMES = [
     "order_value_quantiles",
     "unknown_product_items",
