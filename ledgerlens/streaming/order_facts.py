@@ -7,7 +7,8 @@ and written again.  A manifest names the folder of every part and is swapped las
 stop part-way leaves the previous state, and a batch merged before is passed over.
 
 Events that arrive before their order are kept in its row, which is hidden until the order
-is there.
+is there.  Rows in ranges without any order yet wait together in one part of their own:
+mistyped ids lie anywhere, and would else make a folder each.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from ledgerlens.streaming.merge import read_manifest
 
 #: Order ids that one part of the table covers.
 PART_IDS = 5_000_000
+#: The part of all rows whose range of ids has no order yet.
+WAITING = "waiting"
 COLUMNS = (
     "order_id long, creation_time timestamp_ntz, user_id long, units long, order_value decimal(38,2), "
     "cancelled_at timestamp_ntz, accepted_at timestamp_ntz, delivered_at timestamp_ntz"
@@ -98,10 +101,15 @@ def merge_order_facts(
 
     order_changes(orders, user_actions, courier_actions, products).write.parquet(f"{root}/changes/{version}")
     changes = spark.read.parquet(f"{root}/changes/{version}")
-    # As many numbers as the batch touches parts.
-    touched = [str(r["part"]) for r in changes.select(part).distinct().collect()]
     parts = manifest.get("parts", {})
-    stored = _read(spark, target, {p: parts[p] for p in touched if p in parts})
+    # As many numbers as new orders touch parts, and of those stored, as events do.
+    placed = {str(r["part"]) for r in changes.where("creation_time is not null").select(part).distinct().collect()}
+    opened = sorted(placed | parts.keys() - {WAITING})
+    part = F.when(part.cast("string").isin(opened), part.cast("string")).otherwise(WAITING).alias("part")
+    touched = {r["part"] for r in changes.select(part).distinct().collect()}
+    if placed - parts.keys():
+        touched.add(WAITING)
+    stored = _read(spark, target, {p: parts[p] for p in sorted(touched & parts.keys())})
     least = ("creation_time", "units", "order_value", "cancelled_at", "accepted_at", "delivered_at")
     merged = (
         stored.unionByName(changes)
@@ -112,6 +120,9 @@ def merge_order_facts(
         .withColumn("order_value", F.col("order_value").cast(MONEY))
     )
     merged.select("*", part).write.partitionBy("part").parquet(f"{root}/orders/{version}")
+    if WAITING in touched and not store.exists(spark, f"{root}/orders/{version}/part={WAITING}"):
+        touched.remove(WAITING)
+        parts = {p: folder for p, folder in parts.items() if p != WAITING}
     parts = parts | dict.fromkeys(touched, f"orders/{version}")
     new = {"batch": batch_no, "part_ids": width, "parts": parts}
     store.write_text(spark, f"{root}/{store.POINTER}", json.dumps(new, sort_keys=True))

@@ -58,3 +58,18 @@ def test_empty_batches(spark, scratch):
     assert facts(spark, target) == {}
     assert order_facts.merge_order_facts(spark, target, 1, *frames(spark, [], [], []), shop_tables(spark).products)
     assert facts(spark, target) == {}
+
+
+def test_events_of_unknown_orders_wait_in_one_part(spark, scratch):
+    """Ids far from all orders, invented for the test, make no part each; a row leaves when its order comes."""
+    shop, users, couriers = rows()
+    products = shop_tables(spark).products
+    target = f"{scratch}/waiting"
+    stray = [(1, order_id, "cancel_order", T(2022, 9, 9)) for order_id in (10_000, 20_000, 30_000)]
+    order_facts.merge_order_facts(spark, target, 1, *frames(spark, shop, [*users, *stray], couriers), products, part_ids=100)
+    assert merge.read_manifest(spark, target)["parts"].keys() == {"1", order_facts.WAITING}
+    for number, order_id in enumerate((10_000, 20_000, 30_000), 2):
+        order_facts.merge_order_facts(spark, target, number, *frames(spark, [(order_id, T(2022, 9, 8), [])], [], []), products)
+        assert facts(spark, target)[order_id][4] == T(2022, 9, 9)
+    assert merge.read_manifest(spark, target)["parts"].keys() == {"1", "100", "200", "300"}
+    assert len(facts(spark, target)) == 13
