@@ -4,7 +4,7 @@ Each merge target is a folder with a JSON manifest (``_CURRENT``) naming the
 committed batch number and the data folders that make up the state:
 
 * append-only logs, one fresh folder per batch (orders seen, cancellations,
-  user/order first dates), partitioned by date where a date drives lookups;
+  user/order first dates), not cut by date, as order ids drive all lookups;
 * the published table itself (daily revenue or per-user first days), and for
   revenue the sums per date that it is made from.
 
@@ -49,17 +49,14 @@ def read_manifest(spark: SparkSession, target: str) -> dict:
     return json.loads(text) if text else {"batch": 0}
 
 
-def _write(df: DataFrame, target: str, name: str, batch_no: int, partition_by: list[str] | None = None) -> str:
+def _write(df: DataFrame, target: str, name: str, batch_no: int) -> str:
     folder = f"{name}/{store.new_version_name(f'b{batch_no:06d}')}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{target.rstrip('/')}/{folder}")
+    df.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{folder}")
     return folder
 
 
 def _read_all(spark: SparkSession, target: str, folders: list[str], schema: str) -> DataFrame:
-    """Union of log folders; each is read on its own because each carries its own partitions."""
+    """Union of log folders; each is read on its own, as older ones may be cut by date."""
     empty = spark.createDataFrame([], schema)
     frames = [spark.read.schema(schema).parquet(f"{target.rstrip('/')}/{f}") for f in folders]
     return reduce(DataFrame.unionByName, frames, empty)
@@ -72,10 +69,9 @@ def _commit(spark: SparkSession, target: str, manifest: dict) -> None:
 def compact_logs(spark: SparkSession, target: str) -> None:
     """Rewrite each log of a merge target as one folder; the stored table stays as it is."""
     m = read_manifest(spark, target)
-    logs = {"orders": (ORDERS_LOG, ["date"]), "cancels": (CANCELS_LOG, None), "pairs": (PAIRS_LOG, None)}
-    for name, (schema, partition_by) in logs.items():
+    for name, schema in {"orders": ORDERS_LOG, "cancels": CANCELS_LOG, "pairs": PAIRS_LOG}.items():
         if len(m.get(name, [])) > 1:
-            m[name] = [_write(_read_all(spark, target, m[name], schema), target, name, m["batch"], partition_by)]
+            m[name] = [_write(_read_all(spark, target, m[name], schema), target, name, m["batch"])]
     _commit(spark, target, m)
 
 
@@ -120,7 +116,7 @@ def merge_daily_revenue(
     new_cancels = cancelled_order_ids(user_actions).join(known_cancels, "order_id", "left_anti")
 
     m2 = dict(m, batch=batch_no)
-    m2["orders"] = m.get("orders", []) + [_write(new_orders, target, "orders", batch_no, ["date"])]
+    m2["orders"] = m.get("orders", []) + [_write(new_orders, target, "orders", batch_no)]
     m2["cancels"] = m.get("cancels", []) + [_write(new_cancels, target, "cancels", batch_no)]
     all_cancels = _read_all(spark, target, m2["cancels"], CANCELS_LOG)
     batch_cancels = _read_all(spark, target, m2["cancels"][-1:], CANCELS_LOG)

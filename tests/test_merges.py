@@ -90,3 +90,15 @@ def test_a_date_loses_its_row_with_its_last_order(spark, scratch):
     assert [tuple(r) for r in merge.read_daily_revenue(spark, f"{scratch}/d").collect()] == [(dt.date(2022, 9, 9), 2 * product["price"])]
     merge.merge_daily_revenue(spark, f"{scratch}/d", 2, orders, events, t.products)
     assert merge.read_daily_revenue(spark, f"{scratch}/d").count() == 0
+
+
+def test_orders_of_many_days_share_files(spark, scratch):
+    """One order a day, invented for the test."""
+    days = spark.range(40).selectExpr("id as order_id", "timestamp_ntz'2022-08-01' + make_dt_interval(id) as creation_time", "array(1L) as product_ids")
+    actions = spark.createDataFrame([], SCHEMAS["user_actions"])
+    products = spark.createDataFrame([(1, 10)], "product_id long, price int")
+    target = f"{scratch}/days"
+    merge.merge_daily_revenue(spark, target, 1, days.coalesce(1), actions, products)
+    log = merge.read_manifest(spark, target)["orders"][0]
+    assert len(spark.read.parquet(f"{target}/{log}").inputFiles()) < 40
+    assert merge.read_daily_revenue(spark, target).count() == 40
