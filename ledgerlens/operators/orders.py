@@ -57,10 +57,14 @@ def by_order(orders: DataFrame) -> DataFrame:
     Baskets are small when shuffled and large when their units are grouped, so the
     memory of a task would otherwise grow with the table.  Where the session's cores
     take less than ``PARTITION_BYTES`` each, adaptive execution chooses the number.
+    Otherwise it is no less than the session's shuffle partitions: a join would deal
+    fewer ones out again, into few large tasks.
     """
+    spark = orders.sparkSession
     parts = -(-input_bytes(orders) // PARTITION_BYTES)
-    few = parts <= orders.sparkSession.sparkContext.defaultParallelism
-    return orders.repartition("order_id") if few else orders.repartition(parts, "order_id")
+    if parts <= spark.sparkContext.defaultParallelism:
+        return orders.repartition("order_id")
+    return orders.repartition(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), "order_id")
 
 
 def distinct_orders(shop_orders: DataFrame, *columns: str) -> DataFrame:

@@ -39,6 +39,19 @@ def test_unit_shares_use_more_tasks_for_more_input(spark, many_orders):
     assert shares.agg(F.sum("units"), F.sum("share"), F.sum("order")).first()[:] == (30_000, 20_000, 20_000)
 
 
+def test_orders_meet_cancellations_without_being_dealt_out_again(spark, scratch, many_orders):
+    """More shuffle partitions than the input asks for, as in a session with default settings."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    orders = session.read.parquet(f"{scratch}/shop orders")
+    actions = session.createDataFrame([], "user_id long, order_id long, action string, time timestamp_ntz")
+    actions = actions.union(session.sql("select 1L, id, 'cancel_order', timestamp_ntz'2022-09-01 11:00:00' from range(10)"))
+    kept = order_ops.kept_orders(orders, actions)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(order_id") == 2
+    assert kept.count() == 19_990
+
+
 NAMES = [
     "order_value_quantiles",
     "unknown_product_items",
