@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import day
 from ledgerlens.functions.money import MONEY, zero_money
 from ledgerlens.operators.costs import month_tariffs
-from ledgerlens.operators.orders import ACCEPT, DELIVER, cancelled_order_ids, cancelled_orders, distinct_orders
+from ledgerlens.operators.orders import ACCEPT, DELIVER, by_order, cancelled_order_ids, cancelled_orders, distinct_orders
 from ledgerlens.operators.tax import product_vat
 
 
@@ -27,7 +27,8 @@ def basket_sums(orders: DataFrame, amounts: DataFrame) -> DataFrame:
     """order_id and, for each amount per product in ``amounts`` (product_id, ...), its sum over the basket's units."""
     names = [c for c in amounts.columns if c != "product_id"]
     units = orders.select("order_id", F.explode("product_ids").alias("product_id")).groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("units"))
-    return units.join(amounts, "product_id").groupBy("order_id").agg(*[F.sum(F.col(c) * F.col("units")).cast(MONEY).alias(c) for c in names])
+    # Joined by product, an order's units lie apart: summing them there would hold most orders in every task.
+    return by_order(units.join(amounts, "product_id")).groupBy("order_id").agg(*[F.sum(F.col(c) * F.col("units")).cast(MONEY).alias(c) for c in names])
 
 
 def order_contribution(

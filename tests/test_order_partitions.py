@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.operators import orders as order_ops
-from ledgerlens.operators import profit
+from ledgerlens.operators import profit, settlement
 
 
 @pytest.fixture
@@ -39,6 +39,14 @@ def test_unit_shares_use_more_tasks_for_more_input(spark, many_orders):
     assert shares.agg(F.sum("units"), F.sum("share"), F.sum("order")).first()[:] == (30_000, 20_000, 20_000)
 
 
+def test_basket_sums_use_more_tasks_for_more_input(spark, many_orders):
+    # The hint stands for a catalogue too large to broadcast, which takes orders apart.
+    amounts = spark.createDataFrame([(1, 10)], "product_id long, price int").hint("merge")
+    sums = settlement.basket_sums(many_orders.distinct(), amounts)
+    assert sums.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+    assert sums.agg(F.count("*"), F.sum("price")).first()[:] == (20_000, 300_000)
+
+
 def test_orders_meet_cancellations_without_being_dealt_out_again(spark, scratch, many_orders):
     """More shuffle partitions than the input asks for, as in a session with default settings."""
     session = spark.newSession()
