@@ -14,16 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import MONEY, rounded_pct
-from ledgerlens.operators.orders import daily_product_units, kept_units
+from ledgerlens.operators.orders import daily_product_units
 
 
 def product_units(shop_orders: DataFrame, user_actions: DataFrame) -> DataFrame:
     """product_id, units sold in kept orders (catalogue not consulted)."""
-    return (
-        kept_units(shop_orders, user_actions)
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("units"))
-    )
+    return daily_product_units(shop_orders, user_actions).groupBy("product_id").agg(F.sum("units").alias("units"))
 
 
 def product_revenue(shop_orders: DataFrame, user_actions: DataFrame, products: DataFrame) -> DataFrame:

@@ -61,9 +61,10 @@ def paying_pairs(shop_orders: DataFrame, user_actions: DataFrame, since: dt.date
     """
     orders = kept_orders(shop_orders, user_actions, ("creation_time",)).select(
         "order_id", day("creation_time").alias("date")
-    ).where(_on_or_after(F.col("date"), since))
+    )
     actions = user_actions.where(F.col("order_id").isNotNull()).select("order_id", "user_id")
-    return orders.join(actions, "order_id")
+    pairs = orders.join(actions, "order_id")
+    return pairs if since is None else pairs.where(F.col("date") >= F.lit(since))
 
 
 def paying_activity(pairs: DataFrame, key: Column, name: str) -> DataFrame:

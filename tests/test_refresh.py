@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from ledgerlens.operators import orders as order_ops
 from ledgerlens.plans import checks, publish, refresh
 from tests.shop_fixture import rows, shop_tables
 
@@ -47,3 +48,22 @@ def test_changes_count_null_as_equal(spark):
     old = spark.createDataFrame([(None, 1), (1, None), (2, 2), (3, 3)], "k int, v int")
     new = spark.createDataFrame([(None, 1), (1, None), (2, None), (4, 4)], "k int, v int")
     assert tuple(refresh.count_changes(old, new, "k").first()) == (4, 1, 1, 1)
+
+
+def test_steps_of_several_reports_are_computed_once(spark, scratch):
+    """While reports are written, each is built on kept results; revenue does not read baskets again."""
+    t = shop_tables(spark)
+    plans = publish.report_plans(t)
+
+    def kept(name):
+        return "InMemoryTableScan" in plans[name]()._jdf.queryExecution().executedPlan().toString()
+
+    mine = order_ops.cancelled_order_ids(t.user_actions).persist()
+    with publish.shared_steps(t):
+        assert all(kept(name) for name in publish.REPORT_NAMES)
+        for name in ("daily_revenue", "product_revenue_share"):
+            inputs = plans[name]()._jdf.queryExecution().withCachedData().collectLeaves()
+            assert not any("product_ids" in inputs.apply(i).output().toString() for i in range(inputs.size()))
+    assert mine.storageLevel.useDisk
+    mine.unpersist()
+    assert not any(kept(name) for name in publish.REPORT_NAMES)
